@@ -1,0 +1,29 @@
+"""Request-building jobs over landed responses: channel lookups, video-id batches, playlist pages."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vidpulse.operators import acquire
+from vidpulse.session import spark_job
+from vidpulse.sources.tables import item_rows, playlist_rows
+
+
+@spark_job
+def channel_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The channel lookup request of each search response: ids in hit order, comma-joined."""
+    return acquire.channel_keys(item_rows(spark, root, "search", unique=True))
+
+
+@spark_job
+def batch_keys(spark: SparkSession, root: str, size: int = acquire.BATCH_SIZE) -> DataFrame:
+    """Each videos response's ids cut into consecutive request batches of at most ``size``."""
+    videos = item_rows(spark, root, "videos", unique=True).select("file_name", "position", F.col("item.id").alias("id"))
+    return acquire.batch_keys(videos, ["file_name"], "position", "id", size)
+
+
+@spark_job
+def expand_uploads(spark: SparkSession, root: str, max_results: int = acquire.MAX_RESULTS) -> DataFrame:
+    """Each channel of each channels response with the videos of its uploads playlist page."""
+    return acquire.playlist_entries(item_rows(spark, root, "channels", unique=True), playlist_rows(spark, root), max_results)
