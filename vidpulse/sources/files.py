@@ -8,20 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def json_document_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def json_document_scan(spark: SparkSession, path: str, schema: T.StructType, name_glob: str | None = "*.json") -> DataFrame:
     """Read multi-line JSON documents (one envelope per file) with an explicit schema.
 
+    Files are found recursively and, when ``name_glob`` is set, only names matching it are read.
     Adds ``file_name`` and ``file_path`` from the file metadata. A truncated document fails the
     read (FAILFAST) rather than silently turning into a row of nulls.
     """
-    return (
-        spark.read.schema(schema)
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.json")
-        .json(path)
-        .select("*", F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_path").alias("file_path"))
+    reader = spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").option("recursiveFileLookup", True)
+    if name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
+    return reader.json(path).select(
+        "*", F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_path").alias("file_path")
     )
 
 
