@@ -113,3 +113,36 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch_dir):
     back = csv_read(spark, path, POP_CHANNELS)
     fix_empty = lambda d: d.withColumn("description", F.coalesce("description", F.lit("")))
     assert rows_of(fix_empty(back)) == rows_of(df)
+
+
+def test_refresh_rerun_changes_nothing(spark, scratch_dir):
+    from vidpulse.plans.publish import refresh
+    from vidpulse.sources.tables import watermark_rows
+
+    root = data_dir("sf0.01")
+    items = {kind: item_rows(spark, root, kind) for kind in KINDS}
+    first = rows_of(refresh(spark, landing_listing(spark, root), items, watermark_rows(spark, root), scratch_dir))
+    silver_before = {k: rows_of(parquet_scan(spark, f"{scratch_dir}/silver/{k}", s)) for k, s in (("channels", SILVER_CHANNELS), ("videos", SILVER_VIDEOS))}
+    second = rows_of(refresh(spark, landing_listing(spark, root), items, watermark_rows(spark, root), scratch_dir))
+    assert first == second
+    for kind, schema in (("channels", SILVER_CHANNELS), ("videos", SILVER_VIDEOS)):
+        assert rows_of(parquet_scan(spark, f"{scratch_dir}/silver/{kind}", schema)) == silver_before[kind]
+    assert spark.table("aggregates.pop_channels").count() > 0
+
+
+def test_bronze_rerun_after_commit_copies_nothing(spark, scratch_dir):
+    from vidpulse.operators.bronze import read_bronze
+    from vidpulse.plans.ingest import copy_new_files, load_bronze, read_state
+    from vidpulse.sources.tables import watermark_rows
+
+    root = data_dir("sf0.01")
+    items = {kind: item_rows(spark, root, kind) for kind in KINDS}
+    bronze, state = f"{scratch_dir}/bronze", f"{scratch_dir}/state"
+    load_bronze(spark, landing_listing(spark, root), items, watermark_rows(spark, root), bronze, state)
+    written = read_bronze(spark, bronze).count()
+    stored = watermark_rows(spark, root).select("kind", "watermark").unionByName(
+        read_state(spark, state).select("kind", F.col("watermark").cast("string"))
+    )
+    copied, _ = copy_new_files(spark, landing_listing(spark, root), items, stored, bronze)
+    assert copied.count() == 0
+    assert read_bronze(spark, bronze).count() == written

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse.functions.metrics import calendar_parts, daily_rate, days_between, rounded_ratio
-from vidpulse.operators.relational import latest_snapshot, previous_snapshot
+from vidpulse.operators.relational import latest_distinct, previous_snapshot
 
 PROFILE_COLUMNS = ["channelId", "channelTitle", "description", "thumbnailUrl", "publishedAt", "publishTime"]
 
@@ -28,7 +28,7 @@ def distinct_profiles(search: DataFrame) -> DataFrame:
 
 def newest_profiles(search: DataFrame) -> DataFrame:
     """Profile versions seen on each channel's newest search day."""
-    return distinct_profiles(latest_snapshot(search, "channelId", "dateRead"))
+    return latest_distinct(search, "channelId", "dateRead", PROFILE_COLUMNS)
 
 
 def profiles(search: DataFrame, latest_profile: bool) -> DataFrame:
@@ -41,9 +41,9 @@ def pop_channels(channels: DataFrame, search: DataFrame, latest_profile: bool =
     Counters on the newest day are deduplicated (ties kept) before the join; the result is not
     sorted and keeps pairs that differ only in columns it omits.
     """
-    newest = latest_snapshot(channels, "channelId", "dateRead").select(
-        "channelId", "viewCount", "subscriberCount", "videoCount", "topicIds", "topicCategories"
-    ).distinct()
+    newest = latest_distinct(
+        channels, "channelId", "dateRead", ["channelId", "viewCount", "subscriberCount", "videoCount", "topicIds", "topicCategories"]
+    )
     joined = newest.join(profiles(search, latest_profile), "channelId")
     return joined.select(
         "channelTitle",
@@ -131,9 +131,10 @@ def channel_growth_series(channels: DataFrame) -> DataFrame:
 
 def latest_channel_counters(channels: DataFrame) -> DataFrame:
     """Each channel's counters on its own newest day, deduplicated, ties kept."""
-    return latest_snapshot(channels, "channelId", "dateRead").select(
+    states = ["channelId", "viewCount", "subscriberCount", "videoCount", "hiddenSubscriberCount"]
+    return latest_distinct(channels, "channelId", "dateRead", states, keep_order=True).select(
         "channelId", "dateRead", "viewCount", "subscriberCount", "videoCount", "hiddenSubscriberCount"
-    ).distinct()
+    )
 
 
 def profile_history(search: DataFrame) -> DataFrame:

@@ -91,6 +91,22 @@ def latest_snapshot(df: DataFrame, key: str, order: str = "dateRead") -> DataFra
     return df.join(newest, cond, "left_semi")
 
 
+def latest_distinct(df: DataFrame, key: str, order: str, columns: list[str], keep_order: bool = False) -> DataFrame:
+    """Distinct ``columns`` of each key's rows on its greatest ``order`` value, in one pass.
+
+    Each distinct state is aggregated with the last ``order`` it was seen on; a state belongs to
+    the newest snapshot exactly when that last value equals the key's greatest one. Both steps
+    run on the aggregated states (the second reuses the first's shuffle), so the input is read
+    once and a hot key is collapsed map-side before any shuffle. ``keep_order`` adds the newest
+    ``order`` value as a column.
+    """
+    states = df.groupBy(*columns).agg(F.max(order).alias("__last"))
+    newest = states.groupBy(key).agg(F.max("__last").alias("__newest"))
+    cond = [states[key].eqNullSafe(newest[key]), states["__last"] == newest["__newest"]]
+    kept = states.join(newest, cond, "left_semi")
+    return kept.withColumnRenamed("__last", order) if keep_order else kept.drop("__last")
+
+
 def previous_snapshot(
     df: DataFrame, key: str, order: str, columns: list[str], prefix: str = "prev_", newest: int | None = None
 ) -> DataFrame:
