@@ -70,11 +70,12 @@ def incremental_loads(spark: SparkSession, root: str, kind: str, cutoff: dt.date
     Load 1 takes the bronze files dated on or before ``cutoff``, load 2 all of them, and the
     replay must add nothing. Returns the final silver table.
     """
-    files = bronze_files(spark, root)
+    files = bronze_files(spark, root).where(F.col("kind") == kind)
     schema = SILVER_SCHEMAS[kind]
-    merge_silver(silver_frame(spark, root, kind, files.where(F.col("dateRead") <= F.lit(cutoff))), path, schema)
+    first = files.where(F.col("dateRead") <= F.lit(cutoff))
+    merge_silver(silver_frame(spark, root, kind, first), path, schema, days=first)
     for _ in range(2):
-        merge_silver(silver_frame(spark, root, kind, files), path, schema)
+        merge_silver(silver_frame(spark, root, kind, files), path, schema, days=files)
     return parquet_scan(spark, path, schema)
 
 

@@ -13,6 +13,7 @@ captures of one day included.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,7 +55,13 @@ def stream_ingest(
     schema = SILVER_SCHEMAS[kind]
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        merge_silver(silver_rows(kind, snapshot_items(batch, kind)), silver, schema)
+        # The merge reads the batch twice (its days, then its rows); keep the parsed rows so
+        # the micro-batch's documents are parsed once. Lost blocks are recomputed from lineage.
+        rows = silver_rows(kind, snapshot_items(batch, kind)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merge_silver(rows, silver, schema)
+        finally:
+            rows.unpersist()
 
     writer = document_stream(spark, source, kind).writeStream.foreachBatch(merge_batch).option(
         "checkpointLocation", checkpoint
