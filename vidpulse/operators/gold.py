@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse.functions.metrics import calendar_parts, daily_rate, days_between, rounded_ratio
-from vidpulse.operators.relational import latest_distinct, previous_snapshot
+from vidpulse.operators.relational import attach_profile, grouped_count, latest_distinct, previous_snapshot, sort_desc
 
 PROFILE_COLUMNS = ["channelId", "channelTitle", "description", "thumbnailUrl", "publishedAt", "publishTime"]
 
@@ -44,7 +44,7 @@ def pop_channels(channels: DataFrame, search: DataFrame, latest_profile: bool =
     newest = latest_distinct(
         channels, "channelId", "dateRead", ["channelId", "viewCount", "subscriberCount", "videoCount", "topicIds", "topicCategories"]
     )
-    joined = newest.join(profiles(search, latest_profile), "channelId")
+    joined = attach_profile(newest, profiles(search, latest_profile))
     return joined.select(
         "channelTitle",
         "channelId",
@@ -76,10 +76,8 @@ def growing_channels(channels: DataFrame, search: DataFrame, latest_profile: boo
     channel carries the same, real rate.
     """
     growth = growth_between_newest(channels)
-    joined = growth.join(profiles(search, latest_profile), "channelId")
-    return joined.select("channelTitle", "channelId", "dailyViewsGrow", "description", "thumbnailUrl").orderBy(
-        F.desc_nulls_last("dailyViewsGrow")
-    )
+    joined = attach_profile(growth, profiles(search, latest_profile))
+    return sort_desc(joined.select("channelTitle", "channelId", "dailyViewsGrow", "description", "thumbnailUrl"), "dailyViewsGrow")
 
 
 def _uploads(videos: DataFrame, period: str, distinct_videos: bool, iso_year: bool) -> DataFrame:
@@ -88,9 +86,8 @@ def _uploads(videos: DataFrame, period: str, distinct_videos: bool, iso_year: bo
         rows = rows.distinct()
     parts = calendar_parts(F.col("publishedAt"), iso_year=iso_year)
     name = "monthPublished" if period == "month" else "weekPublished"
-    return rows.groupBy(
-        "channelId", "channelTitle", parts["year"].alias("yearPublished"), parts[period].alias(name)
-    ).agg(F.count("title").alias("videos"))
+    keys = ["channelId", "channelTitle", parts["year"].alias("yearPublished"), parts[period].alias(name)]
+    return grouped_count(rows, keys, "title", "videos")
 
 
 def uploads_month(videos: DataFrame, distinct_videos: bool = False) -> DataFrame:

@@ -48,8 +48,9 @@ def snapshot_files(manifest: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataF
     return manifest.where(known_kind(kinds))
 
 
-def kinds_frame(spark: SparkSession, kinds: tuple[str, ...] = KINDS) -> DataFrame:
-    return spark.createDataFrame([(k,) for k in kinds], "kind string")
+def kinds_frame(spark: SparkSession, kinds: tuple[str, ...] = KINDS, name: str = "kind") -> DataFrame:
+    """A one-column table of the known kinds, built in the JVM."""
+    return spark.range(1).select(F.explode(F.array(*[F.lit(k) for k in kinds])).alias(name))
 
 
 def read_watermark(spark: SparkSession, stored: DataFrame | None, kinds: tuple[str, ...] = KINDS) -> DataFrame:

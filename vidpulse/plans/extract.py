@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vidpulse.functions.names import snapshot_name
 from vidpulse.operators import acquire
+from vidpulse.operators.ingest import kinds_frame
 from vidpulse.operators.relational import dense_index
 from vidpulse.plans.publish import land_envelopes_to
 from vidpulse.schemas import CHANNEL_ITEM, KINDS, SEARCH_ITEM, VIDEO_ITEM
@@ -67,7 +68,7 @@ def extract(
     )
     videos = named(acquire.merge_responses(packed, ["term"]).items, "videos")
 
-    kinds = spark.createDataFrame([(k,) for k in KINDS], "container string")
+    kinds = kinds_frame(spark, KINDS, "container")
     listing = enabled.select("term").crossJoin(F.broadcast(kinds)).select(
         F.concat(F.lit("landing/"), F.col("container"), F.lit("/"), snapshot_name(F.col("container"), F.col("term"), ts)).alias("path"),
         "container",
