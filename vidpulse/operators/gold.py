@@ -162,3 +162,17 @@ def orphan_channels(channels: DataFrame, search: DataFrame) -> DataFrame:
         F.when(F.col("s").isNull(), "counters_only").otherwise("profile_only").alias("side"),
         F.coalesce("c", "s").alias("last_seen"),
     )
+
+
+def search_rank(hits: DataFrame) -> DataFrame:
+    """Best (lowest, 0-based) search position of each channel per phrase and day, and its hit count.
+
+    ``hits`` are search items with ``phrase`` and ``dateRead`` of their file. Copies of one item
+    (same file and position) count once.
+    """
+    channel = F.col("item.snippet.channelId")
+    return (
+        hits.where(channel.isNotNull())
+        .groupBy(channel.alias("channelId"), "phrase", "dateRead")
+        .agg(F.min("position").alias("best_position"), F.count_distinct("file_name", "position").alias("n_hits"))
+    )

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.operators import gold
-from vidpulse.plans.silver import silver_frame
+from vidpulse.plans.silver import bronze_files, silver_frame
+from vidpulse.sources.tables import item_rows
 from vidpulse.session import spark_job, work_dir
 from vidpulse.sources.files import csv_export, publish_table
 
@@ -133,3 +134,10 @@ def orphan_channels(spark: SparkSession, root: str) -> DataFrame:
     """Channels on only one side of the gold join: counters without profile or the reverse."""
     search, channels = _silver(spark, root, "search", "channels")
     return gold.orphan_channels(channels, search)
+
+
+@spark_job
+def channel_search_rank(spark: SparkSession, root: str) -> DataFrame:
+    """How high each channel ranks in each phrase's search on each bronze day."""
+    files = bronze_files(spark, root).where(F.col("kind") == "search").select("file_name", "phrase", "dateRead")
+    return gold.search_rank(item_rows(spark, root, "search").join(files, "file_name"))

@@ -92,3 +92,10 @@ s AS (SELECT channelId, max(dateRead) AS last_seen FROM silver_search WHERE chan
 SELECT c.channelId, 'counters_only' AS side, c.last_seen FROM c ANTI JOIN s ON c.channelId = s.channelId
 UNION ALL
 SELECT s.channelId, 'profile_only', s.last_seen FROM s ANTI JOIN c ON c.channelId = s.channelId"""
+
+CHANNEL_SEARCH_RANK_SQL = f"""WITH {SILVER_CTE}
+SELECT h.item.snippet.channelId AS channelId, b.phrase, b.dateRead, min(h.position) AS best_position,
+  count(DISTINCT (h.file_name, h.position)) AS n_hits
+FROM search_hits h JOIN bronze b ON h.file_name = b.file_name AND b.kind = 'search'
+WHERE h.item.snippet.channelId IS NOT NULL
+GROUP BY ALL"""
