@@ -73,3 +73,20 @@ def test_generic_projections(spark):
     projected = project_columns(df, keep=["id", "meta"], drop=["absent"], rename={"meta": "m"})
     assert projected.columns == ["id", "m"]
     assert union_by_name(projected, projected.select("m", "id")).count() == 6
+
+
+def test_latest_and_previous_snapshot(spark):
+    from vidpulse.operators.relational import latest_snapshot, previous_snapshot
+
+    d = dt.date
+    df = spark.createDataFrame(
+        [("a", d(2024, 1, 1), 1), ("a", d(2024, 1, 3), 2), ("a", d(2024, 1, 3), 3), (None, d(2024, 1, 2), 4), (None, d(2024, 1, 5), 5)],
+        "k string, day date, v int",
+    )
+    newest = sorted(((r["k"], r["v"]) for r in latest_snapshot(df, "k", "day").collect()), key=str)
+    assert newest == sorted([("a", 2), ("a", 3), (None, 5)], key=str)
+    daily = spark.createDataFrame([("a", d(2024, 1, 1), 10), ("a", d(2024, 1, 4), 40), ("a", d(2024, 1, 9), 90)], "k string, day date, v int")
+    prev = {r["day"]: (r["prev_day"], r["prev_v"]) for r in previous_snapshot(daily, "k", "day", ["day", "v"]).collect()}
+    assert prev == {d(2024, 1, 9): (d(2024, 1, 4), 40), d(2024, 1, 4): (d(2024, 1, 1), 10), d(2024, 1, 1): (None, None)}
+    top = previous_snapshot(daily, "k", "day", ["day", "v"], newest=1).collect()
+    assert [(r["day"], r["prev_v"]) for r in top] == [(d(2024, 1, 9), 40)]

@@ -173,13 +173,3 @@ def snapshot_coverage(manifest: DataFrame, kinds: tuple[str, ...] = KINDS) -> Da
         F.sum("files").cast("bigint").alias("n_files"),
         F.count(F.when(F.col("files") > 1, True)).alias("n_recaptured"),
     )
-
-
-def item_counts(files: DataFrame, items: DataFrame) -> DataFrame:
-    """Adds n_items: the number of distinct item positions landed under each file's name.
-
-    Counting happens per file name with partial aggregation before the join, so a file holding
-    a large share of all items is reduced to one row before it meets the file list.
-    """
-    counts = items.groupBy("file_name").agg(F.count_distinct("position").alias("n_items"))
-    return files.join(counts, "file_name", "left").withColumn("n_items", F.coalesce("n_items", F.lit(0)).cast("bigint"))
