@@ -102,18 +102,27 @@ def merge_responses(responses: DataFrame, group: list[str], batch: str = "batch"
     return Merged(headers, items)
 
 
-def _call_each(
-    rows: Iterator[pd.DataFrame], fetch: Callable, key_columns: list[str], arg: Callable[[pd.Series], tuple], limit: Callable[[pd.Series], int | None]
-) -> Iterator[pd.DataFrame]:
-    for frame in rows:
-        out = []
-        for _, row in frame.iterrows():
-            cap = limit(row)
-            for position, record in enumerate(fetch(*arg(row))):
-                if cap is not None and position >= cap:
-                    break
-                out.append({**{c: row[c] for c in key_columns}, "position": position, "item": json.dumps(record)})
-        yield pd.DataFrame(out, columns=[*key_columns, "position", "item"])
+def _caller(
+    fetch: Callable, key_columns: list[str], arg: Callable[[pd.Series], tuple], limit: Callable[[pd.Series], int | None]
+) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The per-partition function for ``mapInPandas``: one ``fetch`` call per request row.
+
+    It is built as a closure, so it ships to executors by value and tasks need not import this
+    package; records come back as JSON text and are typed in the JVM.
+    """
+
+    def call_each(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in rows:
+            out = []
+            for _, row in frame.iterrows():
+                cap = limit(row)
+                for position, record in enumerate(fetch(*arg(row))):
+                    if cap is not None and position >= cap:
+                        break
+                    out.append({**{c: row[c] for c in key_columns}, "position": position, "item": json.dumps(record)})
+            yield pd.DataFrame(out, columns=[*key_columns, "position", "item"])
+
+    return call_each
 
 
 def _typed(df: DataFrame, key_columns: list[str], schema: T.StructType) -> DataFrame:
@@ -142,9 +151,7 @@ def search_fetch(
         return int(min(own, max_results))
 
     out_schema = "term string, position int, item string"
-    raw = calls.mapInPandas(
-        lambda it: _call_each(it, fetch, ["term"], lambda r: (r["term"], limit(r)), limit), out_schema
-    )
+    raw = calls.mapInPandas(_caller(fetch, ["term"], lambda r: (r["term"], limit(r)), limit), out_schema)
     return _typed(raw, ["term"], schema)
 
 
@@ -162,7 +169,7 @@ def batched_lookup(
     calls = batches.select(*key_columns, "ids").repartition(concurrency)
     types = ", ".join(f"{c} {dict(batches.dtypes)[c]}" for c in key_columns)
     raw = calls.mapInPandas(
-        lambda it: _call_each(it, fetch, key_columns, lambda r: ([i for i in r["ids"].split(",") if i],), lambda r: None),
+        _caller(fetch, key_columns, lambda r: ([i for i in r["ids"].split(",") if i],), lambda r: None),
         f"{types}, position int, item string",
     )
     return _typed(raw, key_columns, schema)
@@ -181,7 +188,7 @@ def expand_uploads(
     entry = T.StructType([T.StructField("contentDetails", T.StructType([T.StructField("videoId", T.StringType())]))])
     calls = wanted.repartition(concurrency)
     raw = calls.mapInPandas(
-        lambda it: _call_each(it, fetch, ["file_name", "channel_position", "channelId"], lambda r: (r["ids"], max_results), lambda r: max_results),
+        _caller(fetch, ["file_name", "channel_position", "channelId"], lambda r: (r["ids"], max_results), lambda r: max_results),
         "file_name string, channel_position int, channelId string, position int, item string",
     )
     return _typed(raw, ["file_name", "channel_position", "channelId"], entry).select(
