@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vidpulse.functions.casts import whole_number
 from vidpulse.functions.metrics import calendar_parts, daily_rate, days_between, rounded_ratio
 from vidpulse.operators.relational import attach_profile, grouped_count, latest_distinct, previous_snapshot, sort_desc
 
@@ -176,3 +177,34 @@ def search_rank(hits: DataFrame) -> DataFrame:
         .groupBy(channel.alias("channelId"), "phrase", "dateRead")
         .agg(F.min("position").alias("best_position"), F.count_distinct("file_name", "position").alias("n_hits"))
     )
+
+
+def video_daily_counters(videos: DataFrame) -> DataFrame:
+    """Per video and day: the greatest view, like and comment counts, and views gained per day.
+
+    ``videos`` are bronze video items with ``dateRead``. Each video's days form one window
+    partition, so a partition never holds more than one video's history.
+    """
+    item = F.col("item")
+    daily = videos.groupBy(
+        item.id.alias("videoId"), item.snippet.channelId.alias("channelId"), F.col("dateRead")
+    ).agg(
+        F.max(whole_number(item.statistics.viewCount)).alias("views"),
+        F.max(whole_number(item.statistics.likeCount)).alias("likes"),
+        F.max(whole_number(item.statistics.commentCount)).alias("comments"),
+    )
+    w = Window.partitionBy("videoId", "channelId").orderBy("dateRead")
+    with_prev = daily.withColumns({"prev_date": F.lag("dateRead").over(w), "prev_views": F.lag("views").over(w)})
+    days = days_between(F.col("dateRead"), F.col("prev_date"))
+    return with_prev.select(
+        "videoId", "channelId", "dateRead", "views", "likes", "comments", "prev_date",
+        daily_rate(F.col("views"), F.col("prev_views"), days).alias("daily_views"),
+    )
+
+
+def video_title_history(videos: DataFrame) -> DataFrame:
+    """Each distinct title a video had, with the first and last day it was seen and its days."""
+    item = F.col("item")
+    return videos.groupBy(item.id.alias("videoId"), item.snippet.channelId.alias("channelId"), item.snippet.title.alias("title")).agg(
+        F.min("dateRead").alias("first_seen"), F.max("dateRead").alias("last_seen"), F.count_distinct("dateRead").alias("n_days")
+    )

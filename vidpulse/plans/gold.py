@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.operators import gold
-from vidpulse.plans.silver import bronze_files, silver_frame
+from vidpulse.plans.silver import bronze_files, bronze_items, silver_frame
 from vidpulse.sources.tables import item_rows
 from vidpulse.session import spark_job, work_dir
 from vidpulse.sources.files import csv_export, publish_table
@@ -141,3 +141,15 @@ def channel_search_rank(spark: SparkSession, root: str) -> DataFrame:
     """How high each channel ranks in each phrase's search on each bronze day."""
     files = bronze_files(spark, root).where(F.col("kind") == "search").select("file_name", "phrase", "dateRead")
     return gold.search_rank(item_rows(spark, root, "search").join(files, "file_name"))
+
+
+@spark_job
+def video_view_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per video and bronze day: view, like and comment counts and views gained per day."""
+    return gold.video_daily_counters(bronze_items(spark, root, "videos"))
+
+
+@spark_job
+def video_title_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each title a video had over the bronze history, with first and last day seen."""
+    return gold.video_title_history(bronze_items(spark, root, "videos"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from vidpulse.plans.silver_sql import SILVER_CTE
+from vidpulse.plans.silver_sql import MANIFEST_CTE, SILVER_CTE, whole
 
 _PROFILES = """
 profiles AS (
@@ -99,3 +99,28 @@ SELECT h.item.snippet.channelId AS channelId, b.phrase, b.dateRead, min(h.positi
 FROM search_hits h JOIN bronze b ON h.file_name = b.file_name AND b.kind = 'search'
 WHERE h.item.snippet.channelId IS NOT NULL
 GROUP BY ALL"""
+
+_BRONZE_VIDEOS = f"""{MANIFEST_CTE},
+bronze_videos AS (
+  SELECT r.item AS item, b.dateRead FROM video_records r JOIN bronze b ON r.file_name = b.file_name AND b.kind = 'videos'
+)"""
+
+VIDEO_VIEW_HISTORY_SQL = f"""WITH {_BRONZE_VIDEOS},
+daily AS (
+  SELECT item.id AS videoId, item.snippet.channelId AS channelId, dateRead,
+    max({whole("item.statistics.viewCount")}) AS views, max({whole("item.statistics.likeCount")}) AS likes,
+    max({whole("item.statistics.commentCount")}) AS comments
+  FROM bronze_videos GROUP BY ALL
+),
+paired AS (
+  SELECT *, lag(dateRead) OVER w AS prev_date, lag(views) OVER w AS prev_views
+  FROM daily WINDOW w AS (PARTITION BY videoId, channelId ORDER BY dateRead)
+)
+SELECT videoId, channelId, dateRead, views, likes, comments, prev_date,
+  CAST(views - prev_views AS DOUBLE) / nullif(date_diff('day', prev_date, dateRead), 0) AS daily_views
+FROM paired"""
+
+VIDEO_TITLE_HISTORY_SQL = f"""WITH {_BRONZE_VIDEOS}
+SELECT item.id AS videoId, item.snippet.channelId AS channelId, item.snippet.title AS title,
+  min(dateRead) AS first_seen, max(dateRead) AS last_seen, count(DISTINCT dateRead) AS n_days
+FROM bronze_videos GROUP BY ALL"""
