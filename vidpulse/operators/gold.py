@@ -208,3 +208,28 @@ def video_title_history(videos: DataFrame) -> DataFrame:
     return videos.groupBy(item.id.alias("videoId"), item.snippet.channelId.alias("channelId"), item.snippet.title.alias("title")).agg(
         F.min("dateRead").alias("first_seen"), F.max("dateRead").alias("last_seen"), F.count_distinct("dateRead").alias("n_days")
     )
+
+
+def stale_channels(hits: DataFrame, counters: DataFrame) -> DataFrame:
+    """Channels found by a phrase's search later than its lookups last returned their counters.
+
+    ``hits`` are bronze search items and ``counters`` bronze channels items, both with the
+    ``phrase`` and ``dateRead`` of their file. Per (channel, phrase): last_found is the newest day
+    the search found it, last_counted the newest day its counters came back for that phrase (null
+    if never), and days_behind the gap. Both sides are aggregated before the join.
+    """
+    found = (
+        hits.where(F.col("item.snippet.channelId").isNotNull())
+        .groupBy(F.col("item.snippet.channelId").alias("channelId"), "phrase")
+        .agg(F.max("dateRead").alias("last_found"))
+    )
+    counted = (
+        counters.where(F.col("item.id").isNotNull())
+        .groupBy(F.col("item.id").alias("channelId"), "phrase")
+        .agg(F.max("dateRead").alias("last_counted"))
+    )
+    return (
+        found.join(counted, ["channelId", "phrase"], "left")
+        .where(F.col("last_counted").isNull() | (F.col("last_counted") < F.col("last_found")))
+        .select("channelId", "phrase", "last_found", "last_counted", days_between(F.col("last_found"), F.col("last_counted")).alias("days_behind"))
+    )

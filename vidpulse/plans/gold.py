@@ -153,3 +153,14 @@ def video_view_history(spark: SparkSession, root: str) -> DataFrame:
 def video_title_history(spark: SparkSession, root: str) -> DataFrame:
     """Each title a video had over the bronze history, with first and last day seen."""
     return gold.video_title_history(bronze_items(spark, root, "videos"))
+
+
+@spark_job
+def stale_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Channels a phrase still finds whose counter lookups stopped coming back."""
+    files = bronze_files(spark, root).select("kind", "file_name", "phrase", "dateRead")
+
+    def rows(kind: str) -> DataFrame:
+        return item_rows(spark, root, kind).join(files.where(F.col("kind") == kind).drop("kind"), "file_name")
+
+    return gold.stale_channels(rows("search"), rows("channels"))

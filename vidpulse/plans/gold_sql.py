@@ -124,3 +124,19 @@ VIDEO_TITLE_HISTORY_SQL = f"""WITH {_BRONZE_VIDEOS}
 SELECT item.id AS videoId, item.snippet.channelId AS channelId, item.snippet.title AS title,
   min(dateRead) AS first_seen, max(dateRead) AS last_seen, count(DISTINCT dateRead) AS n_days
 FROM bronze_videos GROUP BY ALL"""
+
+STALE_CHANNELS_SQL = f"""WITH {MANIFEST_CTE},
+found AS (
+  SELECT h.item.snippet.channelId AS channelId, b.phrase, max(b.dateRead) AS last_found
+  FROM search_hits h JOIN bronze b ON h.file_name = b.file_name AND b.kind = 'search'
+  WHERE h.item.snippet.channelId IS NOT NULL GROUP BY ALL
+),
+counted AS (
+  SELECT c.item.id AS channelId, b.phrase, max(b.dateRead) AS last_counted
+  FROM channel_stats c JOIN bronze b ON c.file_name = b.file_name AND b.kind = 'channels'
+  WHERE c.item.id IS NOT NULL GROUP BY ALL
+)
+SELECT f.channelId, f.phrase, f.last_found, c.last_counted,
+  CAST(date_diff('day', c.last_counted, f.last_found) AS INTEGER) AS days_behind
+FROM found f LEFT JOIN counted c ON f.channelId = c.channelId AND f.phrase = c.phrase
+WHERE c.last_counted IS NULL OR c.last_counted < f.last_found"""
