@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from vidpulse.functions.casts import iso_timestamp, whole_number
+from vidpulse.functions.casts import cast_counter, parse_timestamp
 from vidpulse.functions.metrics import calendar_parts, daily_rate, rounded_ratio
 from vidpulse.functions.names import bronze_name, parse_snapshot_name, snapshot_name
 
@@ -52,7 +52,7 @@ def test_snapshot_name_round_trip(spark):
 def test_strict_casts(spark):
     texts = ["190", "n/a", "", " 5", "12.5", "3000000000", "99999999999999999999", None, "-4", "+7"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = {r["t"]: (r["big"], r["small"]) for r in df.select("t", whole_number(F.col("t")).alias("big"), whole_number(F.col("t"), "int").alias("small")).collect()}
+    got = {r["t"]: (r["big"], r["small"]) for r in df.select("t", cast_counter(F.col("t")).alias("big"), cast_counter(F.col("t"), "int").alias("small")).collect()}
     assert got["190"] == (190, 190)
     assert got["n/a"] == (None, None) and got[""] == (None, None) and got[" 5"] == (None, None) and got["12.5"] == (None, None)
     assert got["3000000000"] == (3000000000, None)
@@ -60,7 +60,7 @@ def test_strict_casts(spark):
     assert got["-4"] == (-4, -4) and got["+7"] == (7, 7)
 
     stamps = ["2020-05-01T08:00:00Z", "junk", "2020-05-01T08:00:00.250Z", "2020-05-01", None]
-    ts = {r["t"]: r["v"] for r in spark.createDataFrame([(s,) for s in stamps], "t string").select("t", iso_timestamp(F.col("t")).alias("v")).collect()}
+    ts = {r["t"]: r["v"] for r in spark.createDataFrame([(s,) for s in stamps], "t string").select("t", parse_timestamp(F.col("t")).alias("v")).collect()}
     assert ts["2020-05-01T08:00:00Z"] == dt.datetime(2020, 5, 1, 8, 0)
     assert ts["junk"] is None and ts["2020-05-01"] is None
     assert ts["2020-05-01T08:00:00.250Z"] == dt.datetime(2020, 5, 1, 8, 0, 0, 250000)

@@ -1,6 +1,6 @@
 """Column expressions shared by batch and streaming jobs."""
 
-from vidpulse.functions.casts import iso_timestamp, whole_number
+from vidpulse.functions.casts import cast_counter, parse_timestamp
 from vidpulse.functions.metrics import calendar_parts, daily_rate, days_between, rounded_ratio
 from vidpulse.functions.names import (
     SNAPSHOT_NAME_PATTERN,
@@ -18,10 +18,10 @@ __all__ = [
     "daily_rate",
     "days_between",
     "file_name_of",
-    "iso_timestamp",
+    "parse_timestamp",
     "parse_snapshot_name",
     "rounded_ratio",
     "snapshot_date",
     "snapshot_name",
-    "whole_number",
+    "cast_counter",
 ]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidpulse.functions.casts import iso_timestamp, whole_number
+from vidpulse.functions.casts import cast_counter, parse_timestamp
 
 
 def flatten_search(rows: DataFrame) -> DataFrame:
@@ -25,8 +25,8 @@ def flatten_search(rows: DataFrame) -> DataFrame:
         snippet.description.alias("description"),
         snippet.liveBroadcastContent.alias("liveBroadcastContent"),
         snippet.thumbnails.getField("default").url.alias("thumbnailUrl"),
-        iso_timestamp(snippet.publishedAt).alias("publishedAt"),
-        iso_timestamp(snippet.publishTime).alias("publishTime"),
+        parse_timestamp(snippet.publishedAt).alias("publishedAt"),
+        parse_timestamp(snippet.publishTime).alias("publishTime"),
         F.col("dateRead"),
     )
 
@@ -37,10 +37,10 @@ def flatten_channels(rows: DataFrame) -> DataFrame:
     stats = item.statistics
     return rows.select(
         item.id.alias("channelId"),
-        whole_number(stats.viewCount).alias("viewCount"),
-        whole_number(stats.subscriberCount).alias("subscriberCount"),
+        cast_counter(stats.viewCount).alias("viewCount"),
+        cast_counter(stats.subscriberCount).alias("subscriberCount"),
         stats.hiddenSubscriberCount.alias("hiddenSubscriberCount"),
-        whole_number(stats.videoCount).alias("videoCount"),
+        cast_counter(stats.videoCount).alias("videoCount"),
         item.topicDetails.topicIds.alias("topicIds"),
         item.topicDetails.topicCategories.alias("topicCategories"),
         item.contentDetails.relatedPlaylists.alias("relatedPlaylists"),
@@ -60,8 +60,8 @@ def flatten_videos(rows: DataFrame) -> DataFrame:
         snippet.title.alias("title"),
         snippet.localized.description.alias("description"),
         snippet.thumbnails.medium.url.alias("thumbnailUrl"),
-        whole_number(snippet.categoryId, "int").alias("categoryId"),
-        iso_timestamp(snippet.publishedAt).alias("publishedAt"),
+        cast_counter(snippet.categoryId, "int").alias("categoryId"),
+        parse_timestamp(snippet.publishedAt).alias("publishedAt"),
         F.col("dateRead"),
     )
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidpulse.functions.casts import whole_number
+from vidpulse.functions.casts import cast_counter
 from vidpulse.functions.metrics import calendar_parts, daily_rate, days_between, rounded_ratio
 from vidpulse.operators.relational import attach_profile, grouped_count, latest_distinct, previous_snapshot, sort_desc
 
@@ -189,9 +189,9 @@ def video_daily_counters(videos: DataFrame) -> DataFrame:
     daily = videos.groupBy(
         item.id.alias("videoId"), item.snippet.channelId.alias("channelId"), F.col("dateRead")
     ).agg(
-        F.max(whole_number(item.statistics.viewCount)).alias("views"),
-        F.max(whole_number(item.statistics.likeCount)).alias("likes"),
-        F.max(whole_number(item.statistics.commentCount)).alias("comments"),
+        F.max(cast_counter(item.statistics.viewCount)).alias("views"),
+        F.max(cast_counter(item.statistics.likeCount)).alias("likes"),
+        F.max(cast_counter(item.statistics.commentCount)).alias("comments"),
     )
     w = Window.partitionBy("videoId", "channelId").orderBy("dateRead")
     with_prev = daily.withColumns({"prev_date": F.lag("dateRead").over(w), "prev_views": F.lag("views").over(w)})
