@@ -146,3 +146,16 @@ def test_bronze_rerun_after_commit_copies_nothing(spark, scratch_dir):
     copied, _ = copy_new_files(spark, landing_listing(spark, root), items, stored, bronze)
     assert copied.count() == 0
     assert read_bronze(spark, bronze).count() == written
+
+
+def test_landed_listing_matches_the_documents(spark, landed):
+    from vidpulse.operators.ingest import landing_manifest
+    from vidpulse.sources.landing import landed_listing
+
+    root, folder, summary = landed
+    listed = landed_listing(spark, folder)
+    assert rows_of(listed.select("path", "container")) == rows_of(summary.select("path", "container"))
+    manifest = landing_manifest(listed)
+    assert manifest.where("valid").count() == landing_manifest(landing_listing(spark, root)).where(
+        "valid AND path NOT LIKE '%watermark.json'"
+    ).count()
