@@ -49,18 +49,22 @@ def write_silver(spark: SparkSession, root: str, kind: str, path: str) -> DataFr
     return parquet_scan(spark, path, SILVER_SCHEMAS[kind])
 
 
-def _silver_job(kind: str):
-    def job(spark: SparkSession, root: str) -> DataFrame:
-        return write_silver(spark, root, kind, f"{work_dir(spark, 'silver')}/{kind}")
+@spark_job
+def silver_search(spark: SparkSession, root: str) -> DataFrame:
+    """Full silver search history (one row per distinct hit and day), written by day, read back."""
+    return write_silver(spark, root, "search", f"{work_dir(spark, 'silver')}/search")
+
 
-    job.__name__ = f"silver_{kind}"
-    job.__doc__ = f"Full silver {kind} history written as Parquet partitioned by dateRead, read back."
-    return spark_job(job)
+@spark_job
+def silver_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Full silver channel-counter history, written by day, read back."""
+    return write_silver(spark, root, "channels", f"{work_dir(spark, 'silver')}/channels")
 
 
-silver_search = _silver_job("search")
-silver_channels = _silver_job("channels")
-silver_videos = _silver_job("videos")
+@spark_job
+def silver_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Full silver video-snippet history, written by day, read back."""
+    return write_silver(spark, root, "videos", f"{work_dir(spark, 'silver')}/videos")
 
 
 @spark_job
@@ -82,18 +86,22 @@ def incremental_loads(spark: SparkSession, root: str, kind: str, cutoff: dt.date
 FIRST_LOAD_CUTOFF = dt.date(2024, 4, 15)
 
 
-def _two_loads_job(kind: str):
-    def job(spark: SparkSession, root: str) -> DataFrame:
-        return incremental_loads(spark, root, kind, FIRST_LOAD_CUTOFF, f"{work_dir(spark, 'silver-loads')}/{kind}")
+@spark_job
+def silver_search_two_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Silver search built by two incremental loads and a replay; equals the full load."""
+    return incremental_loads(spark, root, "search", FIRST_LOAD_CUTOFF, f"{work_dir(spark, 'silver-loads')}/search")
+
 
-    job.__name__ = f"silver_{kind}_two_loads"
-    job.__doc__ = f"Silver {kind} built by two incremental loads and a replay; equals the full load."
-    return spark_job(job)
+@spark_job
+def silver_channels_two_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Silver channels built by two incremental loads and a replay; equals the full load."""
+    return incremental_loads(spark, root, "channels", FIRST_LOAD_CUTOFF, f"{work_dir(spark, 'silver-loads')}/channels")
 
 
-silver_search_two_loads = _two_loads_job("search")
-silver_channels_two_loads = _two_loads_job("channels")
-silver_videos_two_loads = _two_loads_job("videos")
+@spark_job
+def silver_videos_two_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Silver videos built by two incremental loads and a replay; equals the full load."""
+    return incremental_loads(spark, root, "videos", FIRST_LOAD_CUTOFF, f"{work_dir(spark, 'silver-loads')}/videos")
 
 
 @spark_job
