@@ -27,14 +27,13 @@ BATCH_SIZE = 50
 MAX_RESULTS = 200
 
 
-def channel_keys(search_items: DataFrame) -> DataFrame:
+def channel_keys(hits: DataFrame) -> DataFrame:
     """Channel lookup request of each search response: its channel ids in hit order, comma-joined.
 
-    ``search_items`` are (file_name, position, item) rows of search responses. Null ids are
+    ``hits`` are (file_name, position, channelId) rows of search responses. Null ids are
     skipped; a channel found twice is requested twice.
     """
-    ids = search_items.select("file_name", "position", F.col("item.snippet.channelId").alias("channelId"))
-    return ordered_join(ids, ["file_name"], "position", "channelId", ",", "channel_ids").select(
+    return ordered_join(hits, ["file_name"], "position", "channelId", ",", "channel_ids").select(
         "file_name", F.coalesce("channel_ids", F.lit("")).alias("channel_ids"), F.col("channel_ids_count").cast("bigint").alias("n_keys")
     )
 
@@ -54,23 +53,19 @@ def batch_keys(keys: DataFrame, group: list[str], order: str, key: str, size: in
     )
 
 
-def playlist_entries(
-    channels: DataFrame, playlists: DataFrame, max_results: int = MAX_RESULTS
-) -> DataFrame:
+def playlist_entries(channels: DataFrame, playlists: DataFrame, max_results: int = MAX_RESULTS) -> DataFrame:
     """Videos on each channel's uploads playlist page, up to ``max_results``, in playlist order.
 
-    ``channels`` are (file_name, position, item) rows of channels responses; ``playlists`` are
-    (playlist_id, position, item) playlist entries. A channel listed in many files is expanded
-    once per file; unknown or null playlists give no rows.
+    ``channels`` are (file_name, position, channelId, uploads) rows of channels responses;
+    ``playlists`` are (playlist_id, position, videoId) playlist entries. A channel listed in many
+    files is expanded once per file; unknown or null playlists give no rows. The position filter
+    is pushed into the playlist scan.
     """
     entries = playlists.where(F.col("position") < max_results).select(
-        F.col("playlist_id"), F.col("position").alias("entry_position"), F.col("item.contentDetails.videoId").alias("videoId")
+        "playlist_id", F.col("position").alias("entry_position"), "videoId"
     )
     wanted = channels.select(
-        "file_name",
-        F.col("position").alias("channel_position"),
-        F.col("item.id").alias("channelId"),
-        F.col("item.contentDetails.relatedPlaylists.uploads").alias("playlist_id"),
+        "file_name", F.col("position").alias("channel_position"), "channelId", F.col("uploads").alias("playlist_id")
     )
     return wanted.join(entries, "playlist_id").select("file_name", "channel_position", "channelId", "entry_position", "videoId")
 

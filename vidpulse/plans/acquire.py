@@ -13,17 +13,26 @@ from vidpulse.sources.tables import item_rows, playlist_rows
 @spark_job
 def channel_keys(spark: SparkSession, root: str) -> DataFrame:
     """The channel lookup request of each search response: ids in hit order, comma-joined."""
-    return acquire.channel_keys(item_rows(spark, root, "search", unique=True))
+    hits = item_rows(spark, root, "search").select("file_name", "position", F.col("item.snippet.channelId").alias("channelId"))
+    return acquire.channel_keys(hits.dropDuplicates(["file_name", "position"]))
 
 
 @spark_job
 def batch_keys(spark: SparkSession, root: str, size: int = acquire.BATCH_SIZE) -> DataFrame:
     """Each videos response's ids cut into consecutive request batches of at most ``size``."""
-    videos = item_rows(spark, root, "videos", unique=True).select("file_name", "position", F.col("item.id").alias("id"))
-    return acquire.batch_keys(videos, ["file_name"], "position", "id", size)
+    videos = item_rows(spark, root, "videos").select("file_name", "position", F.col("item.id").alias("id"))
+    return acquire.batch_keys(videos.dropDuplicates(["file_name", "position"]), ["file_name"], "position", "id", size)
 
 
 @spark_job
 def expand_uploads(spark: SparkSession, root: str, max_results: int = acquire.MAX_RESULTS) -> DataFrame:
     """Each channel of each channels response with the videos of its uploads playlist page."""
-    return acquire.playlist_entries(item_rows(spark, root, "channels", unique=True), playlist_rows(spark, root), max_results)
+    channels = item_rows(spark, root, "channels").select(
+        "file_name", "position", F.col("item.id").alias("channelId"), F.col("item.contentDetails.relatedPlaylists.uploads").alias("uploads")
+    )
+    entries = playlist_rows(spark, root, unique=False).select(
+        "playlist_id", "position", F.col("item.contentDetails.videoId").alias("videoId")
+    )
+    return acquire.playlist_entries(
+        channels.dropDuplicates(["file_name", "position"]), entries.dropDuplicates(["playlist_id", "position"]), max_results
+    )

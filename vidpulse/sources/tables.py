@@ -57,8 +57,9 @@ def conformed(df: DataFrame, column: str, target: T.DataType) -> Column:
 def item_rows(spark: SparkSession, root: str, kind: str, unique: bool = False) -> DataFrame:
     """Items of landed ``kind`` responses as ``(file_name, position, item)`` with the declared schema.
 
-    ``unique`` keeps one row per ``(file_name, position)``. It costs a shuffle, so jobs whose
-    result is already distinct (silver) leave it off.
+    ``unique`` keeps one row per ``(file_name, position)``. It shuffles the whole item, so jobs
+    that need a few fields project them first and deduplicate the projection instead, and jobs
+    whose result is already distinct (silver) leave it off.
     """
     df = read_table(spark, root, ITEM_TABLES[kind])
     rows = df.select("file_name", "position", conformed(df, "item", ITEM_SCHEMAS[kind]))
