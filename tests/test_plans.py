@@ -90,3 +90,12 @@ def test_latest_and_previous_snapshot(spark):
     assert prev == {d(2024, 1, 9): (d(2024, 1, 4), 40), d(2024, 1, 4): (d(2024, 1, 1), 10), d(2024, 1, 1): (None, None)}
     top = previous_snapshot(daily, "k", "day", ["day", "v"], newest=1).collect()
     assert [(r["day"], r["prev_v"]) for r in top] == [(d(2024, 1, 9), 40)]
+
+
+def test_name_parsing_stays_on_the_file_list(spark):
+    text = plan_text(silver_frame(spark, data_dir("sf0.01"), "videos"))
+    filters = [b for b in text.split("\n\n") if b.startswith("(") and " Filter" in b.splitlines()[0]]
+    on_items = [b for b in filters if "item#" in b.split("Condition")[0]]
+    assert on_items
+    assert all("RLIKE" not in b for b in on_items)
+    assert any("RLIKE" in b for b in filters)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 # Groups: kind, phrase, capture date, optional capture time.
 SNAPSHOT_NAME_PATTERN = r"^([a-z]+)-(.+)-(\d{4}-\d{2}-\d{2})(?:-(\d{6}))?\.json$"
+# The same groups read from a whole path: the optional folder prefix ends at the last slash, and
+# no group can contain a slash, so exactly the last segment is matched against the name pattern.
+SNAPSHOT_PATH_PATTERN = r"^(?:.*/)?([a-z]+)-([^/]+)-(\d{4}-\d{2}-\d{2})(?:-(\d{6}))?\.json$"
 
 
 def file_name_of(path: Column | str) -> Column:
@@ -24,19 +27,19 @@ def snapshot_date(text: Column) -> Column:
     return F.try_to_date(text, "yyyy-MM-dd")
 
 
-def parse_snapshot_name(name: Column) -> dict[str, Column]:
+def parse_snapshot_name(name: Column, pattern: str = SNAPSHOT_NAME_PATTERN) -> dict[str, Column]:
     """Columns parsed from a file name: valid, kind, phrase, dateRead, capturedAt, bronze_name.
 
     For names that are not snapshot names every parsed column is null and ``valid`` is false.
     ``capturedAt`` is the capture date plus the time, null when the name carries no time.
     """
-    matched = name.rlike(SNAPSHOT_NAME_PATTERN)
-    date_text = F.regexp_extract(name, SNAPSHOT_NAME_PATTERN, 3)
+    matched = name.rlike(pattern)
+    date_text = F.regexp_extract(name, pattern, 3)
     date = F.when(matched, snapshot_date(date_text))
     valid = F.coalesce(date.isNotNull(), F.lit(False))
-    time_text = F.regexp_extract(name, SNAPSHOT_NAME_PATTERN, 4)
-    kind = F.when(valid, F.regexp_extract(name, SNAPSHOT_NAME_PATTERN, 1))
-    phrase = F.when(valid, F.regexp_extract(name, SNAPSHOT_NAME_PATTERN, 2))
+    time_text = F.regexp_extract(name, pattern, 4)
+    kind = F.when(valid, F.regexp_extract(name, pattern, 1))
+    phrase = F.when(valid, F.regexp_extract(name, pattern, 2))
     captured = F.when(
         valid & (time_text != ""),
         F.try_to_timestamp(F.concat(date_text, time_text), F.lit("yyyy-MM-ddHHmmss")),
@@ -51,6 +54,16 @@ def parse_snapshot_name(name: Column) -> dict[str, Column]:
     }
 
 
+def parse_snapshot_path(path: Column) -> dict[str, Column]:
+    """:func:`parse_snapshot_name` applied to the last segment of a path, reading the path itself.
+
+    Parsing the path rather than an extracted file name keeps the name filters expressed on the
+    path, so when file lists are joined to item tables on the file name the optimizer does not
+    copy the regular expressions onto every item row.
+    """
+    return parse_snapshot_name(path, SNAPSHOT_PATH_PATTERN)
+
+
 def snapshot_name(kind: Column, phrase: Column, captured_at: Column) -> Column:
     """Landing name of one capture: spaces in the phrase become dashes; time in UTC."""
     return F.concat(

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.functions.names import file_name_of, parse_snapshot_name, snapshot_date
+from vidpulse.functions.names import file_name_of, parse_snapshot_path, snapshot_date
 from vidpulse.schemas import KINDS
 
 EPOCH = dt.date(1970, 1, 1)
@@ -29,7 +29,7 @@ def landing_manifest(listing: DataFrame) -> DataFrame:
     present. Adds file_name, valid, kind, phrase, dateRead, capturedAt and bronze_name.
     """
     name = file_name_of("path")
-    parsed = parse_snapshot_name(name)
+    parsed = parse_snapshot_path(F.col("path"))
     extras = [c for c in ("container", "size_bytes", "modified_at") if c in listing.columns]
     return listing.select(
         "path",
