@@ -65,3 +65,42 @@ def test_search_fetch_caps_per_phrase(spark):
     assert counts == {"a": 30, "b": 200}
     first = hits.where("term = 'a' AND position = 0").first()
     assert first["item"]["snippet"]["channelId"] == "a-0"
+
+
+def test_extract_calls_each_request_once_and_lands_three_documents(spark, scratch_dir):
+    import datetime as dt
+
+    from vidpulse.plans.extract import Service, extract
+
+    calls = spark.sparkContext.accumulator(0)
+
+    # A made-up service: 3 hits per phrase, one uploads playlist of 60 videos per channel.
+    def search(term, limit):
+        calls.add(1)
+        return [{"snippet": {"channelId": f"UC{term}{k}"}} for k in range(3)]
+
+    def channels(ids):
+        calls.add(1)
+        return [{"id": i, "contentDetails": {"relatedPlaylists": {"uploads": "UU" + i[2:]}}} for i in ids]
+
+    def playlist(playlist_id, limit):
+        calls.add(1)
+        return [{"contentDetails": {"videoId": f"{playlist_id}-{k}"}} for k in range(60)]
+
+    def videos(ids):
+        calls.add(1)
+        return [{"id": i, "snippet": {"title": i}} for i in ids]
+
+    terms = spark.createDataFrame([("a b", 10, True), ("c", 10, True), ("off", 10, False)], "term string, max_channels int, enabled boolean")
+    out = extract(spark, terms, Service(search, channels, playlist, videos), f"{scratch_dir}/landing", dt.datetime(2024, 6, 1, 0, 5, 7))
+    landed = {(r["path"], r["n_items"]) for r in out.collect()}
+    assert landed == {
+        ("landing/search/search-a-b-2024-06-01-000507.json", 3),
+        ("landing/channels/channels-a-b-2024-06-01-000507.json", 3),
+        ("landing/videos/videos-a-b-2024-06-01-000507.json", 180),
+        ("landing/search/search-c-2024-06-01-000507.json", 3),
+        ("landing/channels/channels-c-2024-06-01-000507.json", 3),
+        ("landing/videos/videos-c-2024-06-01-000507.json", 180),
+    }
+    # Per phrase: 1 search, 1 channel batch, 3 playlist pages, 4 video batches (180 ids / 50).
+    assert calls.value == 2 * (1 + 1 + 3 + 4)

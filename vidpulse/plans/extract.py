@@ -20,6 +20,7 @@ from vidpulse.operators.ingest import kinds_frame
 from vidpulse.operators.relational import dense_index
 from vidpulse.plans.publish import land_envelopes_to
 from vidpulse.schemas import CHANNEL_ITEM, KINDS, SEARCH_ITEM, VIDEO_ITEM
+from vidpulse.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -42,26 +43,30 @@ def extract(
 ) -> DataFrame:
     """Run one capture for every enabled phrase in ``terms`` and land its responses under ``root``.
 
-    Returns one row per landed document: path, container and n_items.
+    Each stage's service responses are checkpointed to the shared checkpoint folder before
+    they are reused, so the service is called once per request, and a lost executor never
+    re-calls it for data that was already fetched. Returns one row per landed document: path,
+    container and n_items.
     """
+    checkpoint_root(spark)
     ts = F.lit(captured_at).cast("timestamp")
     enabled = terms.where("enabled")
 
     def named(df: DataFrame, kind: str) -> DataFrame:
         return df.withColumn("file_name", snapshot_name(F.lit(kind), F.col("term"), ts))
 
-    hits = named(acquire.search_fetch(enabled, service.search, SEARCH_ITEM), "search")
+    hits = named(acquire.search_fetch(enabled, service.search, SEARCH_ITEM), "search").checkpoint()
     requests = acquire.batch_keys(hits.select("term", "position", F.col("item.snippet.channelId").alias("id")), ["term"], "position", "id")
-    looked_up = acquire.batched_lookup(requests, service.channels, CHANNEL_ITEM, ["term", "batch"], concurrency)
+    looked_up = acquire.batched_lookup(requests, service.channels, CHANNEL_ITEM, ["term", "batch"], concurrency).checkpoint()
     in_order = looked_up.withColumn("order", F.col("batch").cast("long") * acquire.BATCH_SIZE + F.col("position"))
     channels = named(dense_index(in_order, ["term"], "order", "k").select("term", F.col("k").cast("int").alias("position"), "item"), "channels")
 
-    uploads = acquire.expand_uploads(channels, service.playlist, concurrency=concurrency).join(
+    uploads = acquire.expand_uploads(channels, service.playlist, concurrency=concurrency).checkpoint().join(
         channels.select("file_name", "term").distinct(), "file_name"
     )
     video_order = uploads.withColumn("order", F.col("channel_position").cast("long") * 1_000_000 + F.col("entry_position"))
     video_requests = acquire.batch_keys(video_order, ["term"], "order", "videoId")
-    responses = acquire.batched_lookup(video_requests, service.videos, VIDEO_ITEM, ["term", "batch"], concurrency)
+    responses = acquire.batched_lookup(video_requests, service.videos, VIDEO_ITEM, ["term", "batch"], concurrency).checkpoint()
     packed = responses.groupBy("term", "batch").agg(
         F.struct(F.lit("videoListResponse").alias("kind")).alias("header"),
         F.transform(F.sort_array(F.collect_list(F.struct("position", "item"))), lambda x: x.item).alias("items"),
