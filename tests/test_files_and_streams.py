@@ -159,3 +159,11 @@ def test_landed_listing_matches_the_documents(spark, landed):
     assert manifest.where("valid").count() == landing_manifest(landing_listing(spark, root)).where(
         "valid AND path NOT LIKE '%watermark.json'"
     ).count()
+
+
+def test_stream_in_small_batches_equals_one_batch(spark, landed, scratch_dir):
+    _, folder, _ = landed
+    source = f"{folder}/container=search"
+    one = ingest_available(spark, source, "search", f"{scratch_dir}/one", f"{scratch_dir}/one-ck")
+    many = ingest_available(spark, source, "search", f"{scratch_dir}/many", f"{scratch_dir}/many-ck", max_files=3)
+    assert rows_of(many) == rows_of(one)

@@ -25,14 +25,24 @@ from vidpulse.schemas import SILVER_SCHEMAS, envelope_schema
 from vidpulse.sources.files import parquet_scan
 
 
-def document_stream(spark: SparkSession, source: str, kind: str) -> DataFrame:
+MAX_FILES_PER_BATCH = 1000
+
+
+def document_stream(spark: SparkSession, source: str, kind: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """New landed documents of ``kind`` under ``source`` as a streaming DataFrame.
 
     ``source`` holds ``file_name=<name>`` folders (see ``sources.landing``); the name comes back
-    as a column through partition discovery.
+    as a column through partition discovery. A micro-batch takes at most ``max_files`` new
+    files, so a backlog is worked off in bounded batches.
     """
     schema = T.StructType(envelope_schema(kind).fields + [T.StructField("file_name", T.StringType())])
-    return spark.readStream.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(source)
+    return (
+        spark.readStream.schema(schema)
+        .option("multiLine", True)
+        .option("mode", "FAILFAST")
+        .option("maxFilesPerTrigger", max_files)
+        .json(source)
+    )
 
 
 def snapshot_items(documents: DataFrame, kind: str) -> DataFrame:
@@ -45,12 +55,18 @@ def snapshot_items(documents: DataFrame, kind: str) -> DataFrame:
 
 
 def stream_ingest(
-    spark: SparkSession, source: str, kind: str, silver: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    kind: str,
+    silver: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files: int = MAX_FILES_PER_BATCH,
 ):
     """Start the ingest stream of ``kind`` from ``source`` into the silver table at ``silver``.
 
-    With ``available_now`` the query processes every file present and stops; otherwise it keeps
-    running. Returns the StreamingQuery.
+    With ``available_now`` the query processes every file present, in batches of at most
+    ``max_files`` files, and stops; otherwise it keeps running. Returns the StreamingQuery.
     """
     schema = SILVER_SCHEMAS[kind]
 
@@ -63,14 +79,16 @@ def stream_ingest(
         finally:
             rows.unpersist()
 
-    writer = document_stream(spark, source, kind).writeStream.foreachBatch(merge_batch).option(
+    writer = document_stream(spark, source, kind, max_files).writeStream.foreachBatch(merge_batch).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def ingest_available(spark: SparkSession, source: str, kind: str, silver: str, checkpoint: str) -> DataFrame:
+def ingest_available(
+    spark: SparkSession, source: str, kind: str, silver: str, checkpoint: str, max_files: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
     """Process every landed file not yet in the checkpoint, then return the silver table."""
-    stream_ingest(spark, source, kind, silver, checkpoint, available_now=True).awaitTermination()
+    stream_ingest(spark, source, kind, silver, checkpoint, available_now=True, max_files=max_files).awaitTermination()
     return parquet_scan(spark, silver, SILVER_SCHEMAS[kind])
