@@ -32,10 +32,8 @@ def publish_and_export(df: DataFrame, table: str, location: str) -> DataFrame:
     return published
 
 
-@spark_job
-def build_gold(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The four gold marts with default options, as lazy plans."""
-    search, channels, videos = _silver(spark, root, "search", "channels", "videos")
+def gold_marts(search: DataFrame, channels: DataFrame, videos: DataFrame) -> dict[str, DataFrame]:
+    """The four gold marts with default options over the given silver tables."""
     return {
         "pop_channels": gold.pop_channels(channels, search),
         "growing_channels": gold.growing_channels(channels, search),
@@ -44,6 +42,12 @@ def build_gold(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
+@spark_job
+def build_gold(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The four gold marts with default options, as lazy plans over silver built from the items."""
+    return gold_marts(*_silver(spark, root, "search", "channels", "videos"))
+
+
 @spark_job
 def pop_channels(spark: SparkSession, root: str) -> DataFrame:
     """Newest counters and views per video per channel and profile version, published and exported."""
