@@ -7,6 +7,7 @@ import datetime as dt
 from vidpulse.operators.ingest import advance_watermark, landing_manifest, landing_selection, late_files, read_watermark
 from vidpulse.sources.files import publish_table
 
+# Made-up landing names, each with the reason the batch ingest gives for it.
 CASES = {
     "watermark.json": "invalid_name",
     "videos-data-engineering-2023-08-20-000005.json": "late",
