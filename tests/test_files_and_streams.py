@@ -167,3 +167,24 @@ def test_stream_in_small_batches_equals_one_batch(spark, landed, scratch_dir):
     one = ingest_available(spark, source, "search", f"{scratch_dir}/one", f"{scratch_dir}/one-ck")
     many = ingest_available(spark, source, "search", f"{scratch_dir}/many", f"{scratch_dir}/many-ck", max_files=3)
     assert rows_of(many) == rows_of(one)
+
+
+def test_refresh_in_two_loads_publishes_the_same_gold(spark, scratch_dir):
+    from vidpulse.plans.publish import refresh
+    from vidpulse.sources.tables import watermark_rows
+
+    root = data_dir("sf0.01")
+    items = {kind: item_rows(spark, root, kind) for kind in KINDS}
+    listing = landing_listing(spark, root)
+    early = listing.where(F.regexp_extract("path", r"(\d{4}-\d{2}-\d{2})", 1) <= "2024-04-15")
+    one, two = f"{scratch_dir}/one", f"{scratch_dir}/two"
+    refresh(spark, listing, items, watermark_rows(spark, root), one)
+    refresh(spark, early, items, watermark_rows(spark, root), two)
+    refresh(spark, listing, items, watermark_rows(spark, root), two)
+    for table in ("pop_channels", "growing_channels", "uploads_month", "uploads_week"):
+        assert rows_of(spark.read.parquet(f"{two}/gold/{table}")) == rows_of(spark.read.parquet(f"{one}/gold/{table}")), table
+    from vidpulse.operators import gold
+
+    silver_videos = parquet_scan(spark, f"{two}/silver/videos", SILVER_VIDEOS)
+    assert rows_of(spark.read.parquet(f"{two}/gold/uploads_month")) == rows_of(gold.uploads_month(silver_videos))
+    assert rows_of(spark.read.parquet(f"{two}/gold/uploads_week")) == rows_of(gold.uploads_week(silver_videos))

@@ -233,3 +233,21 @@ def stale_channels(hits: DataFrame, counters: DataFrame) -> DataFrame:
         .where(F.col("last_counted").isNull() | (F.col("last_counted") < F.col("last_found")))
         .select("channelId", "phrase", "last_found", "last_counted", days_between(F.col("last_found"), F.col("last_counted")).alias("days_behind"))
     )
+
+
+def uploads_by_day(videos: DataFrame, period: str, iso_year: bool = False) -> DataFrame:
+    """Upload counts per channel, title, year, period and snapshot day.
+
+    Counting per day as well keeps the counts additive over days: the period table is the sum
+    of these rows, so a daily load only recounts the days it loaded.
+    """
+    parts = calendar_parts(F.col("publishedAt"), iso_year=iso_year)
+    name = "monthPublished" if period == "month" else "weekPublished"
+    keys = ["channelId", "channelTitle", parts["year"].alias("yearPublished"), parts[period].alias(name), "dateRead"]
+    return grouped_count(videos, keys, "title", "videos")
+
+
+def uploads_from_days(daily: DataFrame, period: str) -> DataFrame:
+    """The period upload table from per-day counts (see :func:`uploads_by_day`)."""
+    name = "monthPublished" if period == "month" else "weekPublished"
+    return daily.groupBy("channelId", "channelTitle", "yearPublished", name).agg(F.sum("videos").cast("bigint").alias("videos"))

@@ -56,7 +56,10 @@ def _balanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
 def parquet_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace a Parquet table (only the partitions present in ``df`` when partitioned)."""
     parts = partition_by or []
-    _balanced(df, parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
+    writer = _balanced(df, parts).write.mode("overwrite").partitionBy(*parts)
+    if parts:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
 
 
 def parquet_append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
