@@ -13,7 +13,7 @@ from tests.conftest import data_dir, rows_of
 from vidpulse.operators.merge import merge_silver
 from vidpulse.plans.publish import land_envelopes_to
 from vidpulse.plans.silver import bronze_files, silver_frame
-from vidpulse.schemas import KINDS, POP_CHANNELS, SILVER_CHANNELS, SILVER_VIDEOS, envelope_schema
+from vidpulse.schemas import KINDS, POP_CHANNELS, SILVER_CHANNELS, SILVER_SEARCH, SILVER_VIDEOS, envelope_schema
 from vidpulse.sources.files import csv_export, csv_read, file_manifest, json_document_scan, parquet_scan
 from vidpulse.sources.tables import item_rows, landing_listing
 from vidpulse.streaming.ingest import ingest_available
@@ -188,3 +188,7 @@ def test_refresh_in_two_loads_publishes_the_same_gold(spark, scratch_dir):
     silver_videos = parquet_scan(spark, f"{two}/silver/videos", SILVER_VIDEOS)
     assert rows_of(spark.read.parquet(f"{two}/gold/uploads_month")) == rows_of(gold.uploads_month(silver_videos))
     assert rows_of(spark.read.parquet(f"{two}/gold/uploads_week")) == rows_of(gold.uploads_week(silver_videos))
+    silver_search = parquet_scan(spark, f"{two}/silver/search", SILVER_SEARCH)
+    silver_channels = parquet_scan(spark, f"{two}/silver/channels", SILVER_CHANNELS)
+    assert rows_of(spark.read.parquet(f"{two}/gold/pop_channels")) == rows_of(gold.pop_channels(silver_channels, silver_search))
+    assert rows_of(spark.read.parquet(f"{two}/gold/growing_channels")) == rows_of(gold.growing_channels(silver_channels, silver_search))

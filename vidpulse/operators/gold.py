@@ -42,10 +42,13 @@ def pop_channels(channels: DataFrame, search: DataFrame, latest_profile: bool =
     Counters on the newest day are deduplicated (ties kept) before the join; the result is not
     sorted and keeps pairs that differ only in columns it omits.
     """
-    newest = latest_distinct(
-        channels, "channelId", "dateRead", ["channelId", "viewCount", "subscriberCount", "videoCount", "topicIds", "topicCategories"]
-    )
-    joined = attach_profile(newest, profiles(search, latest_profile))
+    newest = latest_distinct(channels, "channelId", "dateRead", NEWEST_STATE_COLUMNS)
+    return pop_channels_from(newest, profiles(search, latest_profile))
+
+
+def pop_channels_from(newest: DataFrame, profile_versions: DataFrame) -> DataFrame:
+    """Join newest counter states to profile versions and add the rounded views per video."""
+    joined = attach_profile(newest, profile_versions)
     return joined.select(
         "channelTitle",
         "channelId",
@@ -76,8 +79,12 @@ def growing_channels(channels: DataFrame, search: DataFrame, latest_profile: boo
     Growth is computed per channel before the profile join, so every profile version of a
     channel carries the same, real rate.
     """
-    growth = growth_between_newest(channels)
-    joined = attach_profile(growth, profiles(search, latest_profile))
+    return growing_channels_from(growth_between_newest(channels), profiles(search, latest_profile))
+
+
+def growing_channels_from(growth: DataFrame, profile_versions: DataFrame) -> DataFrame:
+    """Join per-channel growth to profile versions, fastest first."""
+    joined = attach_profile(growth, profile_versions)
     return sort_desc(joined.select("channelTitle", "channelId", "dailyViewsGrow", "description", "thumbnailUrl"), "dailyViewsGrow")
 
 
@@ -251,3 +258,35 @@ def uploads_from_days(daily: DataFrame, period: str) -> DataFrame:
     """The period upload table from per-day counts (see :func:`uploads_by_day`)."""
     name = "monthPublished" if period == "month" else "weekPublished"
     return daily.groupBy("channelId", "channelTitle", "yearPublished", name).agg(F.sum("videos").cast("bigint").alias("videos"))
+
+
+NEWEST_STATE_COLUMNS = ["channelId", "viewCount", "subscriberCount", "videoCount", "topicIds", "topicCategories"]
+
+
+def channel_newest_states(channels: DataFrame) -> DataFrame:
+    """Each channel's distinct states on its newest day, with that day."""
+    return latest_distinct(channels, "channelId", "dateRead", NEWEST_STATE_COLUMNS, keep_order=True)
+
+
+def channel_top_days(daily: DataFrame) -> DataFrame:
+    """Each channel's two newest days with their greatest views, from (channelId, dateRead, views) rows.
+
+    Rows of one day are combined by their greatest views first, so the same day may arrive from
+    several sources.
+    """
+    per_day = daily.groupBy("channelId", "dateRead").agg(F.max("views").alias("views"))
+    ranked = per_day.withColumn("__rank", F.row_number().over(Window.partitionBy("channelId").orderBy(F.col("dateRead").desc())))
+    return ranked.where("__rank <= 2").drop("__rank")
+
+
+def pop_from_state(newest: DataFrame, profile_versions: DataFrame) -> DataFrame:
+    """pop_channels from kept newest states and profile versions."""
+    return pop_channels_from(newest.select(*NEWEST_STATE_COLUMNS).distinct(), profile_versions)
+
+
+def growing_from_state(top_days: DataFrame, profile_versions: DataFrame) -> DataFrame:
+    """growing_channels from kept two newest days per channel and profile versions."""
+    with_prev = previous_snapshot(top_days, "channelId", "dateRead", ["dateRead", "views"], newest=1)
+    days = days_between(F.col("dateRead"), F.col("prev_dateRead"))
+    growth = with_prev.select("channelId", daily_rate(F.col("views"), F.col("prev_views"), days).alias("dailyViewsGrow"))
+    return growing_channels_from(growth, profile_versions)
