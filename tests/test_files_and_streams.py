@@ -192,3 +192,18 @@ def test_refresh_in_two_loads_publishes_the_same_gold(spark, scratch_dir):
     silver_channels = parquet_scan(spark, f"{two}/silver/channels", SILVER_CHANNELS)
     assert rows_of(spark.read.parquet(f"{two}/gold/pop_channels")) == rows_of(gold.pop_channels(silver_channels, silver_search))
     assert rows_of(spark.read.parquet(f"{two}/gold/growing_channels")) == rows_of(gold.growing_channels(silver_channels, silver_search))
+
+
+def test_kept_tables_read_the_newest_version(spark, scratch_dir):
+    from vidpulse.plans.publish import TOP_DAYS, new_run_id, read_kept, write_kept
+
+    path = f"{scratch_dir}/kept/top_days"
+    assert read_kept(spark, path, TOP_DAYS).count() == 0
+    first, second = new_run_id(), new_run_id()
+    assert first < second
+    v1 = spark.createDataFrame([("A", dt.date(2024, 1, 1), 5)], "channelId string, dateRead date, views long")
+    v2 = spark.createDataFrame([("A", dt.date(2024, 1, 2), 9), ("B", dt.date(2024, 1, 2), None)], "channelId string, dateRead date, views long")
+    write_kept(v1, path, first)
+    write_kept(v2, path, second)
+    assert rows_of(read_kept(spark, path, TOP_DAYS)) == rows_of(v2)
+    assert spark.read.parquet(path).where(F.col("run") == first).count() == 1
