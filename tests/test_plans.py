@@ -99,3 +99,15 @@ def test_name_parsing_stays_on_the_file_list(spark):
     assert on_items
     assert all("RLIKE" not in b for b in on_items)
     assert any("RLIKE" in b for b in filters)
+
+
+def test_loaded_day_reads_prune_silver_partitions(spark, scratch_dir):
+    from vidpulse.operators import gold
+    from vidpulse.schemas import SILVER_VIDEOS
+
+    root = data_dir("sf0.01")
+    files = bronze_files(spark, root).where(F.col("kind") == "videos")
+    parquet_append(silver_frame(spark, root, "videos", files), f"{scratch_dir}/videos", ["dateRead"])
+    days = F.broadcast(files.where(F.col("dateRead") > dt.date(2024, 5, 1)).select("dateRead").distinct())
+    loaded = parquet_scan(spark, f"{scratch_dir}/videos", SILVER_VIDEOS).join(days, "dateRead", "left_semi")
+    assert "dynamicpruning" in plan_text(gold.uploads_by_day(loaded, "month"))
