@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from vidpulse.operators import acquire
@@ -57,12 +58,12 @@ def test_search_fetch_caps_per_phrase(spark):
         for k in range(250):
             yield {"snippet": {"channelId": f"{term}-{k}"}}
 
-    phrases = spark.createDataFrame([("a", 30), ("b", None)], "term string, max_channels int")
+    phrases = spark.createDataFrame([("a", 30), ("b", None), ("c", 230)], "term string, max_channels int")
     from vidpulse.schemas import SEARCH_ITEM
 
     hits = acquire.search_fetch(phrases, service, SEARCH_ITEM)
     counts = {r["term"]: r["n"] for r in hits.groupBy("term").agg(F.count("*").alias("n")).collect()}
-    assert counts == {"a": 30, "b": 200}
+    assert counts == {"a": 30, "b": 200, "c": 230}
     first = hits.where("term = 'a' AND position = 0").first()
     assert first["item"]["snippet"]["channelId"] == "a-0"
 
@@ -104,3 +105,35 @@ def test_extract_calls_each_request_once_and_lands_three_documents(spark, scratc
     }
     # Per phrase: 1 search, 1 channel batch, 3 playlist pages, 4 video batches (180 ids / 50).
     assert calls.value == 2 * (1 + 1 + 3 + 4)
+
+
+def test_extract_asks_for_each_phrase_s_uploads_in_its_region(spark, scratch_dir):
+    import datetime as dt
+
+    from vidpulse.plans.extract import Service, extract
+
+    # A made-up service that names the region in its hits.
+    def search(term, limit, region_code, relevance_language):
+        return [{"snippet": {"channelId": f"UC{term}{region_code}{relevance_language}"}}]
+
+    def channels(ids):
+        return [{"id": i, "contentDetails": {"relatedPlaylists": {"uploads": "UU" + i[2:]}}} for i in ids]
+
+    service = Service(search, channels, lambda playlist, limit: [{"contentDetails": {"videoId": f"{playlist}-{k}"}} for k in range(limit)], lambda ids: [{"id": i} for i in ids])
+    columns = "term string, max_channels int, max_videos int, region_code string, relevance_language string, enabled boolean"
+    terms = spark.createDataFrame([("few", 5, 15, "DE", None, True), ("many", 5, 230, "US", "en", True)], columns)
+    landed = {r["path"]: r["n_items"] for r in extract(spark, terms, service, f"{scratch_dir}/landing", dt.datetime(2024, 6, 1)).collect()}
+    assert landed["landing/videos/videos-few-2024-06-01-000000.json"] == 15
+    assert landed["landing/videos/videos-many-2024-06-01-000000.json"] == 230
+    same = spark.createDataFrame([("a b", 5, 5, None, None, True), ("a-b", 5, 5, None, None, True)], columns)
+    with pytest.raises(ValueError, match="same file name"):
+        extract(spark, same, service, f"{scratch_dir}/other", dt.datetime(2024, 6, 1))
+
+
+def test_each_answer_is_passed_on_before_the_next_request():
+    import pandas as pd
+
+    asked = []
+    call = acquire._caller(lambda x: asked.append(x) or [{"x": x}], ["k"], lambda r: (r["k"],), lambda r: None)
+    answers = call(iter([pd.DataFrame({"k": ["a", "b", "c"]})]))
+    assert next(answers)["k"].tolist() == ["a"] and asked == ["a"]

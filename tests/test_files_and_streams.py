@@ -194,16 +194,36 @@ def test_refresh_in_two_loads_publishes_the_same_gold(spark, scratch_dir):
     assert rows_of(spark.read.parquet(f"{two}/gold/growing_channels")) == rows_of(gold.growing_channels(silver_channels, silver_search))
 
 
-def test_kept_tables_read_the_newest_version(spark, scratch_dir):
-    from vidpulse.plans.publish import TOP_DAYS, new_run_id, read_kept, write_kept
-
-    path = f"{scratch_dir}/kept/top_days"
-    assert read_kept(spark, path, TOP_DAYS).count() == 0
-    first, second = new_run_id(), new_run_id()
-    assert first < second
-    v1 = spark.createDataFrame([("A", dt.date(2024, 1, 1), 5)], "channelId string, dateRead date, views long")
-    v2 = spark.createDataFrame([("A", dt.date(2024, 1, 2), 9), ("B", dt.date(2024, 1, 2), None)], "channelId string, dateRead date, views long")
-    write_kept(v1, path, first)
-    write_kept(v2, path, second)
-    assert rows_of(read_kept(spark, path, TOP_DAYS)) == rows_of(v2)
-    assert spark.read.parquet(path).where(F.col("run") == first).count() == 1
+def gold_of(spark, warehouse):
+    """The gold tables recomputed from all of a warehouse's silver."""
+    from vidpulse.plans.gold import gold_marts
+
+    silver = [parquet_scan(spark, f"{warehouse}/silver/{k}", s) for k, s in zip(KINDS, (SILVER_SEARCH, SILVER_CHANNELS, SILVER_VIDEOS))]
+    return {name: rows_of(df) for name, df in gold_marts(*silver).items()}
+
+
+def files_of(folder):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(folder) for f in names if f.startswith("part-")}
+
+
+def test_refresh_publishes_silver_that_other_runs_added(spark, scratch_dir):
+    from vidpulse.plans.publish import refresh
+    from vidpulse.sources.tables import watermark_rows
+
+    root = data_dir("sf0.001")
+    items = {kind: item_rows(spark, root, kind) for kind in KINDS}
+    # Silver that stood before the first refresh, and days that arrive after the last one.
+    for kind, schema in zip(KINDS, (SILVER_SEARCH, SILVER_CHANNELS, SILVER_VIDEOS)):
+        early = bronze_files(spark, root).where((F.col("kind") == kind) & (F.col("dateRead") < dt.date(2024, 3, 10)))
+        merge_silver(silver_frame(spark, root, kind, early), f"{scratch_dir}/silver/{kind}", schema)
+    run = lambda: rows_of(refresh(spark, landing_listing(spark, root), items, watermark_rows(spark, root), scratch_dir))
+    published = lambda: {name: rows_of(spark.read.parquet(f"{scratch_dir}/gold/{name}")) for name in gold_of(spark, scratch_dir)}
+    first = run()
+    assert published() == gold_of(spark, scratch_dir)
+    before = files_of(scratch_dir)
+    assert run() == first
+    assert files_of(scratch_dir) == before
+    late = bronze_files(spark, root).where((F.col("kind") == "videos") & (F.col("dateRead") < dt.date(2024, 4, 10)))
+    merge_silver(silver_frame(spark, root, "videos", late), f"{scratch_dir}/silver/videos", SILVER_VIDEOS)
+    run()
+    assert published() == gold_of(spark, scratch_dir)

@@ -101,13 +101,14 @@ def test_name_parsing_stays_on_the_file_list(spark):
     assert any("RLIKE" in b for b in filters)
 
 
-def test_loaded_day_reads_prune_silver_partitions(spark, scratch_dir):
-    from vidpulse.operators import gold
-    from vidpulse.schemas import SILVER_VIDEOS
-
-    root = data_dir("sf0.01")
-    files = bronze_files(spark, root).where(F.col("kind") == "videos")
-    parquet_append(silver_frame(spark, root, "videos", files), f"{scratch_dir}/videos", ["dateRead"])
-    days = F.broadcast(files.where(F.col("dateRead") > dt.date(2024, 5, 1)).select("dateRead").distinct())
-    loaded = parquet_scan(spark, f"{scratch_dir}/videos", SILVER_VIDEOS).join(days, "dateRead", "left_semi")
-    assert "dynamicpruning" in plan_text(gold.uploads_by_day(loaded, "month"))
+def test_copied_files_prune_bronze_days(spark, scratch_dir):
+    from vidpulse.plans.ingest import copy_new_files
+    from vidpulse.plans.publish import copied_bronze
+    from vidpulse.schemas import KINDS
+    from vidpulse.sources.tables import item_rows, landing_listing
+
+    root = data_dir("sf0.001")
+    items = {kind: item_rows(spark, root, kind) for kind in KINDS}
+    copied, _ = copy_new_files(spark, landing_listing(spark, root), items, None, f"{scratch_dir}/bronze")
+    text = plan_text(copied_bronze(spark, f"{scratch_dir}/bronze", copied.where(F.col("dateRead") > dt.date(2024, 5, 1))))
+    assert any("PartitionFilters" in line and "dateRead" in line and "dynamicpruning" in line for line in text.splitlines())

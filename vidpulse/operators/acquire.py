@@ -108,14 +108,14 @@ def _caller(
 
     def call_each(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in rows:
-            out = []
             for _, row in frame.iterrows():
-                cap = limit(row)
+                out, cap = [], limit(row)
                 for position, record in enumerate(fetch(*arg(row))):
                     if cap is not None and position >= cap:
                         break
                     out.append({**{c: row[c] for c in key_columns}, "position": position, "item": json.dumps(record)})
-            yield pd.DataFrame(out, columns=[*key_columns, "position", "item"])
+                # Each answer is passed on before the next request is made.
+                yield pd.DataFrame(out, columns=[*key_columns, "position", "item"])
 
     return call_each
 
@@ -133,20 +133,23 @@ def search_fetch(
 ) -> DataFrame:
     """Search each phrase and return its ranked hits as (term, position, item), capped per phrase.
 
-    ``phrases`` has ``term`` and optionally ``max_channels``; the cap is the smaller of that and
-    ``max_results``. ``fetch(term, limit)`` yields hit records in rank order.
+    ``phrases`` has ``term`` and optionally ``max_channels``, the cap of each phrase; those
+    without one take ``max_results``. ``fetch(term, limit)`` yields hit records in rank order. It
+    also gets the phrase's ``region_code`` and ``relevance_language`` by name, if ``phrases`` has
+    these columns.
     """
     has_cap = "max_channels" in phrases.columns
-    calls = phrases.select("term", *(["max_channels"] if has_cap else []))
+    scope = [c for c in ("region_code", "relevance_language") if c in phrases.columns]
+    calls = phrases.select("term", *(["max_channels"] if has_cap else []), *scope)
     if concurrency:
         calls = calls.repartition(concurrency)
 
     def limit(row: pd.Series) -> int:
-        own = row["max_channels"] if has_cap and pd.notna(row["max_channels"]) else max_results
-        return int(min(own, max_results))
+        return int(row["max_channels"] if has_cap and pd.notna(row["max_channels"]) else max_results)
 
     out_schema = "term string, position int, item string"
-    raw = calls.mapInPandas(_caller(fetch, ["term"], lambda r: (r["term"], limit(r)), limit), out_schema)
+    search = (lambda term, cap, *where: fetch(term, cap, **dict(zip(scope, where)))) if scope else fetch
+    raw = calls.mapInPandas(_caller(search, ["term"], lambda r: (r["term"], limit(r), *(r[c] for c in scope)), limit), out_schema)
     return _typed(raw, ["term"], schema)
 
 
@@ -173,17 +176,23 @@ def batched_lookup(
 def expand_uploads(
     channels: DataFrame, fetch: Callable[[str, int], Iterable[dict]], max_results: int = MAX_RESULTS, concurrency: int = 8
 ) -> DataFrame:
-    """Call the playlist service for each channel's uploads playlist; (file_name, channel_position, channelId, entry_position, videoId)."""
+    """Call the playlist service for each channel's uploads playlist.
+
+    A channel row may carry ``max_videos``, the uploads to ask for; without it, ``max_results``
+    are. Returns (file_name, channel_position, channelId, entry_position, videoId).
+    """
+    most = F.coalesce("max_videos", F.lit(max_results)) if "max_videos" in channels.columns else F.lit(max_results)
     wanted = channels.select(
         "file_name",
         F.col("position").alias("channel_position"),
         F.col("item.id").alias("channelId"),
         F.col("item.contentDetails.relatedPlaylists.uploads").alias("ids"),
+        most.alias("most"),
     ).where(F.col("ids").isNotNull())
     entry = T.StructType([T.StructField("contentDetails", T.StructType([T.StructField("videoId", T.StringType())]))])
     calls = wanted.repartition(concurrency)
     raw = calls.mapInPandas(
-        _caller(fetch, ["file_name", "channel_position", "channelId"], lambda r: (r["ids"], max_results), lambda r: max_results),
+        _caller(fetch, ["file_name", "channel_position", "channelId"], lambda r: (r["ids"], int(r["most"])), lambda r: int(r["most"])),
         "file_name string, channel_position int, channelId string, position int, item string",
     )
     return _typed(raw, ["file_name", "channel_position", "channelId"], entry).select(

@@ -242,51 +242,4 @@ def stale_channels(hits: DataFrame, counters: DataFrame) -> DataFrame:
     )
 
 
-def uploads_by_day(videos: DataFrame, period: str, iso_year: bool = False) -> DataFrame:
-    """Upload counts per channel, title, year, period and snapshot day.
-
-    Counting per day as well keeps the counts additive over days: the period table is the sum
-    of these rows, so a daily load only recounts the days it loaded.
-    """
-    parts = calendar_parts(F.col("publishedAt"), iso_year=iso_year)
-    name = "monthPublished" if period == "month" else "weekPublished"
-    keys = ["channelId", "channelTitle", parts["year"].alias("yearPublished"), parts[period].alias(name), "dateRead"]
-    return grouped_count(videos, keys, "title", "videos")
-
-
-def uploads_from_days(daily: DataFrame, period: str) -> DataFrame:
-    """The period upload table from per-day counts (see :func:`uploads_by_day`)."""
-    name = "monthPublished" if period == "month" else "weekPublished"
-    return daily.groupBy("channelId", "channelTitle", "yearPublished", name).agg(F.sum("videos").cast("bigint").alias("videos"))
-
-
 NEWEST_STATE_COLUMNS = ["channelId", "viewCount", "subscriberCount", "videoCount", "topicIds", "topicCategories"]
-
-
-def channel_newest_states(channels: DataFrame) -> DataFrame:
-    """Each channel's distinct states on its newest day, with that day."""
-    return latest_distinct(channels, "channelId", "dateRead", NEWEST_STATE_COLUMNS, keep_order=True)
-
-
-def channel_top_days(daily: DataFrame) -> DataFrame:
-    """Each channel's two newest days with their greatest views, from (channelId, dateRead, views) rows.
-
-    Rows of one day are combined by their greatest views first, so the same day may arrive from
-    several sources.
-    """
-    per_day = daily.groupBy("channelId", "dateRead").agg(F.max("views").alias("views"))
-    ranked = per_day.withColumn("__rank", F.row_number().over(Window.partitionBy("channelId").orderBy(F.col("dateRead").desc())))
-    return ranked.where("__rank <= 2").drop("__rank")
-
-
-def pop_from_state(newest: DataFrame, profile_versions: DataFrame) -> DataFrame:
-    """pop_channels from kept newest states and profile versions."""
-    return pop_channels_from(newest.select(*NEWEST_STATE_COLUMNS).distinct(), profile_versions)
-
-
-def growing_from_state(top_days: DataFrame, profile_versions: DataFrame) -> DataFrame:
-    """growing_channels from kept two newest days per channel and profile versions."""
-    with_prev = previous_snapshot(top_days, "channelId", "dateRead", ["dateRead", "views"], newest=1)
-    days = days_between(F.col("dateRead"), F.col("prev_dateRead"))
-    growth = with_prev.select("channelId", daily_rate(F.col("views"), F.col("prev_views"), days).alias("dailyViewsGrow"))
-    return growing_channels_from(growth, profile_versions)

@@ -27,7 +27,7 @@ from vidpulse.session import checkpoint_root
 class Service:
     """The video service's four calls; each must be deterministic and safe to repeat."""
 
-    search: Callable[[str, int], Iterable[dict]]
+    search: Callable[..., Iterable[dict]]
     channels: Callable[[list[str]], Iterable[dict]]
     playlist: Callable[[str, int], Iterable[dict]]
     videos: Callable[[list[str]], Iterable[dict]]
@@ -51,6 +51,9 @@ def extract(
     checkpoint_root(spark)
     ts = F.lit(captured_at).cast("timestamp")
     enabled = terms.where("enabled")
+    same = enabled.groupBy(snapshot_name(F.lit("search"), F.col("term"), ts).alias("name")).agg(F.sort_array(F.collect_set("term")).alias("terms")).where(F.size("terms") > 1).first()
+    if same:
+        raise ValueError(f"phrases {same['terms']} would land under the same file name {same['name']}")
 
     def named(df: DataFrame, kind: str) -> DataFrame:
         return df.withColumn("file_name", snapshot_name(F.lit(kind), F.col("term"), ts))
@@ -61,7 +64,8 @@ def extract(
     in_order = looked_up.withColumn("order", F.col("batch").cast("long") * acquire.BATCH_SIZE + F.col("position"))
     channels = named(dense_index(in_order, ["term"], "order", "k").select("term", F.col("k").cast("int").alias("position"), "item"), "channels")
 
-    uploads = acquire.expand_uploads(channels, service.playlist, concurrency=concurrency).checkpoint().join(
+    asked = channels.join(enabled.select("term", "max_videos"), "term") if "max_videos" in terms.columns else channels
+    uploads = acquire.expand_uploads(asked, service.playlist, concurrency=concurrency).checkpoint().join(
         channels.select("file_name", "term").distinct(), "file_name"
     )
     video_order = uploads.withColumn("order", F.col("channel_position").cast("long") * 1_000_000 + F.col("entry_position"))
