@@ -131,16 +131,17 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, least: int = 40) -> Dat
             shared = is_in(lines.keys, known) | is_in(lines.keys, lines.distinct[lines.times > 1])
             ends = np.cumsum(lines.counts)
             hits = np.diff(np.concatenate(([0], np.cumsum(shared)))[np.concatenate(([0], ends))])
-            ids = pa.array([place[0] for place in lines.first.values()], unpacked(row["docs"])[0]["doc_id"].type)
-            table = pa.table({
-                "chunk": pa.array([row["chunk"]] * len(ids), pa.string()),
-                "id": pa.array(map(line_id, lines.first), pa.int64()),
-                "line": pa.array(lines.first, pa.string()),
-                "doc_id": ids,
-                "at": pa.array([place[1] for place in lines.first.values()], pa.int64()),
-                "keys": pa.array([keys[mine].view(np.int64) for keys, mine in zip(np.split(lines.keys, ends[:-1]), np.split(shared, ends[:-1]), strict=True)] if len(ends) else [], pa.list_(pa.int64())),
-            })
-            yield from table.filter(pa.array(hits > 0)).to_batches()
+            every = list(lines.first.items())
+            found = [(*every[k], lines.keys[ends[k] - lines.counts[k] : ends[k]][shared[ends[k] - lines.counts[k] : ends[k]]].view(np.int64)) for k in np.flatnonzero(hits)]
+            columns = [
+                pa.array([row["chunk"]] * len(found), pa.string()),
+                pa.array([line_id(line) for line, _, _ in found], pa.int64()),
+                pa.array([line for line, _, _ in found], pa.string()),
+                pa.array([place[0] for _, place, _ in found], unpacked(row["docs"])[0]["doc_id"].type),
+                pa.array([place[1] for _, place, _ in found], pa.int64()),
+                pa.array([keys for _, _, keys in found], pa.list_(pa.int64())),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "id", "line", "doc_id", "at", "keys"])
 
     met = with_keys.mapInArrow(meeting, f"chunk string, id long, line string, doc_id {kind}, at long, keys array<long>")
     met = stored(met, "meeting-lines")
