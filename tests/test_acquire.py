@@ -106,6 +106,16 @@ def test_extract_calls_each_request_once_and_lands_three_documents(spark, scratc
     # Per phrase: 1 search, 1 channel batch, 3 playlist pages, 4 video batches (180 ids / 50).
     assert calls.value == 2 * (1 + 1 + 3 + 4)
 
+    # What was landed goes on to gold, once.
+    from vidpulse.plans.publish import refresh_from_landing
+
+    for _ in range(2):
+        marks = refresh_from_landing(spark, f"{scratch_dir}/landing", f"{scratch_dir}/warehouse").collect()
+        assert {(r["kind"], r["watermark"]) for r in marks} == {(k, dt.date(2024, 6, 1)) for k in ("search", "channels", "videos")}
+        silver = {k: spark.read.parquet(f"{scratch_dir}/warehouse/silver/{k}").count() for k in ("search", "channels", "videos")}
+        assert silver == {"search": 6, "channels": 6, "videos": 360}
+        assert spark.read.parquet(f"{scratch_dir}/warehouse/gold/pop_channels").count() == 6
+
 
 def test_extract_asks_for_each_phrase_s_uploads_in_its_region(spark, scratch_dir):
     import datetime as dt

@@ -54,10 +54,8 @@ def landed(spark, tmp_path_factory):
 
 def test_landed_documents_read_back_with_their_items(spark, landed):
     root, folder, summary = landed
-    docs = json_document_scan(spark, f"{folder}/container=channels", envelope_schema("channels"), name_glob=None)
-    back = docs.select(
-        F.regexp_extract("file_path", r"file_name=([^/]+)/", 1).alias("encoded"), F.posexplode("items").alias("position", "item")
-    ).select(F.url_decode("encoded").alias("file_name"), "position", F.col("item.id").alias("id"))
+    docs = json_document_scan(spark, f"{folder}/container=channels", envelope_schema("channels"))
+    back = docs.select("file_name", F.posexplode("items").alias("position", "item")).select("file_name", "position", F.col("item.id").alias("id"))
     source = item_rows(spark, root, "channels", unique=True)
     ranked = source.select("file_name", "position", F.col("item.id").alias("id"))
     expected = ranked.withColumn("position", F.row_number().over(Window.partitionBy("file_name").orderBy("position")) - 1)
@@ -161,6 +159,40 @@ def test_landed_listing_matches_the_documents(spark, landed):
     ).count()
 
 
+def test_plain_files_and_named_folders_read_alike(spark, scratch_dir):
+    from vidpulse.sources.landing import landed_listing
+
+    # Made-up documents, one with characters that paths escape.
+    names = ["channels-c++ 100% café-2024-01-02-000000.json", "channels-x-2024-01-03.json"]
+    seen = {}
+    for layout in ("plain", "folders"):
+        root = f"{scratch_dir}/{layout}"
+        listing = spark.createDataFrame([(f"landing/channels/{name}", "channels", "e", None, None, 1, 1) for name in names], "path string, container string, etag string, next_page_token string, region_code string, total_results long, results_per_page long")
+        items = spark.createDataFrame([(name, k, {"id": f"UC{k}"}) for name in names for k in range(2)], "file_name string, position int, item struct<id: string>")
+        if layout == "folders":
+            land_envelopes_to(spark, listing, {"channels": items}, root)
+        else:
+            os.makedirs(f"{root}/channels")
+            for name in names:
+                with open(f"{root}/channels/{name}", "w") as out:
+                    out.write('{"etag": "e", "items": [{"id": "UC0"},\n {"id": "UC1"}]}')
+            open(f"{root}/channels/{names[0]}.tmp", "w").close()
+        documents = json_document_scan(spark, root, envelope_schema("channels"))
+        seen[layout] = (
+            rows_of(landed_listing(spark, root).select("path", "container")),
+            rows_of(documents.select("file_name", "etag", F.expr("transform(items, x -> x.id)"))),
+            rows_of(ingest_available(spark, root, "channels", f"{root}-silver", f"{root}-checkpoint")),
+        )
+    assert seen["plain"] == seen["folders"]
+    assert set(seen["plain"][0]) == {(f"landing/channels/{name}", "channels") for name in names}
+    assert sum(seen["plain"][2].values()) == 4
+    os.makedirs(f"{scratch_dir}/unnamed")
+    with open(f"{scratch_dir}/unnamed/part-00000.txt", "w") as out:
+        out.write('{"items": []}')
+    with pytest.raises(Exception, match="no landed name"):
+        ingest_available(spark, f"{scratch_dir}/unnamed", "channels", f"{scratch_dir}/silver", f"{scratch_dir}/checkpoint")
+
+
 def test_stream_in_small_batches_equals_one_batch(spark, landed, scratch_dir):
     _, folder, _ = landed
     source = f"{folder}/container=search"

@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vidpulse.sources.landing import DOCUMENT_FILES, document_name
 
-def json_document_scan(spark: SparkSession, path: str, schema: T.StructType, name_glob: str | None = "*.json") -> DataFrame:
+
+def json_document_scan(spark: SparkSession, path: str, schema: T.StructType, name_glob: str | None = DOCUMENT_FILES, where: Column | None = None) -> DataFrame:
     """Read multi-line JSON documents (one envelope per file) with an explicit schema.
 
     Files are found recursively and, when ``name_glob`` is set, only names matching it are read.
-    Adds ``file_name`` and ``file_path`` from the file metadata. A truncated document fails the
+    ``where`` may choose among them by their ``_metadata``.
+    Adds the landed ``file_name`` and the ``file_path``. A truncated document fails the
     read (FAILFAST) rather than silently turning into a row of nulls.
     """
     reader = spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").option("recursiveFileLookup", True)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
-    return reader.json(path).select(
-        "*", F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_path").alias("file_path")
-    )
+    documents = reader.json(path)
+    return (documents if where is None else documents.where(where)).select("*", document_name().alias("file_name"), F.col("_metadata.file_path").alias("file_path"))
 
 
 def file_manifest(spark: SparkSession, root: str) -> DataFrame:

@@ -16,13 +16,13 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vidpulse.functions.names import parse_snapshot_name
 from vidpulse.operators.flatten import silver_rows
 from vidpulse.operators.merge import merge_silver
 from vidpulse.schemas import SILVER_SCHEMAS, envelope_schema
 from vidpulse.sources.files import parquet_scan
+from vidpulse.sources.landing import DOCUMENT_FILES, document_name
 
 
 MAX_FILES_PER_BATCH = 1000
@@ -31,17 +31,18 @@ MAX_FILES_PER_BATCH = 1000
 def document_stream(spark: SparkSession, source: str, kind: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """New landed documents of ``kind`` under ``source`` as a streaming DataFrame.
 
-    ``source`` holds ``file_name=<name>`` folders (see ``sources.landing``); the name comes back
-    as a column through partition discovery. A micro-batch takes at most ``max_files`` new
-    files, so a backlog is worked off in bounded batches.
+    ``source`` holds plain documents or ``file_name=<name>`` folders (see ``sources.landing``). A
+    micro-batch takes at most ``max_files`` new files, so a backlog is worked off in bounded batches.
     """
-    schema = T.StructType(envelope_schema(kind).fields + [T.StructField("file_name", T.StringType())])
     return (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(envelope_schema(kind))
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", DOCUMENT_FILES)
         .option("multiLine", True)
         .option("mode", "FAILFAST")
         .option("maxFilesPerTrigger", max_files)
         .json(source)
+        .select("*", document_name().alias("file_name"))
     )
 
 
