@@ -18,9 +18,12 @@ from pyspark.sql.types import LongType, StructType
 
 from vidpulse.llm.chunks import answered, by_range, found_elsewhere, is_in, packed, ranges_for, unpacked
 from vidpulse.llm.common import block_pairs, stored
+from vidpulse.llm.hashing import ODD, mixed, power_table
 
 #: Lines that share a segment and are compared in one task; longer lists are split.
 LIST_LINES = 2000
+#: Stands for a substring that a line is too short for.
+NO_KEY = np.uint64((1 << 64) - 1)
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -55,20 +58,35 @@ def within(a: str, b: str, edits: int) -> bool:
     return any(now >> len(b) - len(a) + edits & 1 for now in reached)
 
 
-def segment_keys(line: str, edits: int) -> set[int]:
-    """Hashes of a line's own segments, and of its substrings that may equal a shorter line's."""
-    keys, parts = set(), edits + 1
-    for length in range(max(parts, len(line) - edits), len(line) + 1):
-        longer, start = len(line) - length, 0
+def segment_keys(lines: list[str], edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each line's own segments, and of its substrings that may equal a shorter line's.
+
+    Returns the distinct hashes of one line after the other, and how many each line has. Differences
+    of running sums give the hash of any substring, so all lines are cut at once.
+    """
+    parts, base = edits + 1, 0xC2B2AE3D27D4EB4F
+    points = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(points * power_table(base, len(points)), dtype=np.uint64)))
+    back = power_table(pow(base, -1, 1 << 64), len(sums))
+    lengths = np.array([len(line) for line in lines], np.int64)
+    first, keys = np.cumsum(lengths) - lengths, []
+    for longer in range(parts):
+        length = lengths - longer
+        short, extra = np.divmod(length, parts)
         for part in range(parts):
-            size = length // parts + (part >= parts - length % parts)
+            size = short + (part >= parts - extra)
+            start = part * short + np.maximum(0, part - parts + extra)
             # Edits before the segment shift it, and so do those after it, seen from the end.
-            low = max(0, start - part, start + longer - (edits - part))
-            high = min(len(line) - size, start + part, start + longer + (edits - part))
-            for at in range(low, high + 1):
-                keys.add(xxhash.xxh3_64_intdigest(line[at : at + size].encode(), length * parts + part))
-            start += size
-    return keys
+            for shift in range(max(-part, longer - edits + part), min(part, longer + edits - part) + 1):
+                inside = (length >= parts) & (start + shift >= 0) & (start + shift + size <= lengths)
+                at = first + np.where(inside, start + shift, 0)
+                cut = (sums[at + np.where(inside, size, 0)] - sums[at]) * back[at]
+                cut = mixed(cut ^ (length * parts + part).astype(np.uint64) * np.uint64(ODD))
+                keys.append(np.where(inside, cut, NO_KEY))
+    table = np.sort(np.stack(keys, axis=1), axis=1)
+    distinct = table != NO_KEY
+    distinct[:, 1:] &= table[:, 1:] != table[:, :-1]
+    return table[distinct], distinct.sum(axis=1)
 
 
 def first_places(ids: list, texts: list[str], least: int) -> dict[str, tuple]:
@@ -97,9 +115,7 @@ class Lines:
     def __init__(self, docs: bytes, edits: int, least: int):
         table, texts = unpacked(docs)
         self.first = first_places(table["doc_id"].to_pylist(), texts, least)
-        keys = [segment_keys(line, edits) for line in self.first]
-        self.counts = np.array([len(k) for k in keys], np.int64)
-        self.keys = np.fromiter((x for k in keys for x in k), np.uint64)
+        self.keys, self.counts = segment_keys(list(self.first), edits)
         self.distinct, self.times = np.unique(self.keys, return_counts=True)
 
 
