@@ -7,6 +7,8 @@ import functools
 import numpy as np
 
 ODD = 0x9E3779B97F4A7C15
+#: Bytes of text hashed at once, about. Hashing takes some forty times as much memory.
+SLICE_BYTES = 1_000_000
 
 
 @functools.lru_cache(maxsize=1)
@@ -38,6 +40,13 @@ def power_table(base: int, size: int) -> np.ndarray:
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of some texts, and the number of words of each text."""
+    slices = np.cumsum([len(t) for t in texts], dtype=np.int64) // SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(texts)]
+    hashes, n_words = zip(*(_slice_hashes(texts[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)), strict=True)
+    return np.concatenate(hashes), np.concatenate(n_words)
+
+
+def _slice_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
     if len(data) == 0:
         return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
