@@ -53,6 +53,23 @@ def test_merge_responses_keeps_order_and_first_header(spark):
     assert [r["position"] for r in merged.items.orderBy("position").collect()] == [0, 1, 2, 3, 4]
 
 
+def test_playlist_of_a_frequent_channel_is_expanded_by_several_tasks(spark):
+    channels = spark.createDataFrame([(f"f{k}", 0, "UCa", "UUa") for k in range(60)] + [("f0", 1, "UCb", "UUb"), ("f1", 1, "UCc", None)], "file_name string, position int, channelId string, uploads string")
+    playlists = spark.createDataFrame([(p, k, f"{p}-{k}") for p in ("UUa", "UUb") for k in range(5)], "playlist_id string, position int, videoId string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows = acquire.playlist_entries(channels, playlists, 3).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    want = [(f"f{k}", 0, "UCa", e, f"UUa-{e}") for k in range(60) for e in range(3)] + [("f0", 1, "UCb", e, f"UUb-{e}") for e in range(3)]
+    assert sorted(tuple(r)[:5] for r in rows) == sorted(want)
+    assert len({r["task"] for r in rows if r["channelId"] == "UCa"}) > 2
+
+
 def test_search_fetch_caps_per_phrase(spark):
     def service(term, limit):  # made-up service yielding 250 hits
         for k in range(250):

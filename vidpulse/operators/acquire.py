@@ -53,21 +53,28 @@ def batch_keys(keys: DataFrame, group: list[str], order: str, key: str, size: in
     )
 
 
-def playlist_entries(channels: DataFrame, playlists: DataFrame, max_results: int = MAX_RESULTS) -> DataFrame:
+def playlist_entries(channels: DataFrame, playlists: DataFrame, max_results: int = MAX_RESULTS, spread: int = 8) -> DataFrame:
     """Videos on each channel's uploads playlist page, up to ``max_results``, in playlist order.
 
     ``channels`` are (file_name, position, channelId, uploads) rows of channels responses;
     ``playlists`` are (playlist_id, position, videoId) playlist entries. A channel listed in many
     files is expanded once per file; unknown or null playlists give no rows. The position filter
     is pushed into the playlist scan.
+
+    A channel found every day has a row in almost every file, and each becomes a whole page. Its
+    files are therefore dealt over ``spread`` tasks, each with its own copy of the page.
     """
     entries = playlists.where(F.col("position") < max_results).select(
-        "playlist_id", F.col("position").alias("entry_position"), "videoId"
+        "playlist_id", F.col("position").alias("entry_position"), "videoId", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("part")
     )
     wanted = channels.select(
-        "file_name", F.col("position").alias("channel_position"), "channelId", F.col("uploads").alias("playlist_id")
+        "file_name",
+        F.col("position").alias("channel_position"),
+        "channelId",
+        F.col("uploads").alias("playlist_id"),
+        F.pmod(F.xxhash64("file_name"), F.lit(spread)).cast("int").alias("part"),
     )
-    return wanted.join(entries, "playlist_id").select("file_name", "channel_position", "channelId", "entry_position", "videoId")
+    return wanted.join(entries, ["playlist_id", "part"]).select("file_name", "channel_position", "channelId", "entry_position", "videoId")
 
 
 class Merged(NamedTuple):
