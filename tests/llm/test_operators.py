@@ -114,17 +114,25 @@ def test_repeated_lines_match_brute_force(spark):
 
     rows = [(k, "\n".join(changed(draw.choice(stock)) for _ in range(draw.randint(0, 5))), "s", "x") for k in range(120)] + ODD
     got = Counter((r["doc_id"], r["text"], r["size"]) for r in drop_repeated_lines(spark.createDataFrame(rows, DOCS).repartition(6), 2, 10).collect())
-    seen, want = [], Counter()
+    seen, want = {}, Counter()
     for doc_id, text, _, size in rows:
         kept = []
-        for line in (text or "").split("\n"):
-            if len(line) < 10 or not any(edit_distance(line, other) <= 2 for other in seen):
+        for at, line in enumerate((text or "").split("\n")):
+            first = seen.get(line, (doc_id, at)) == (doc_id, at)
+            near = len(line) >= 10 and any(len(other) >= 10 and edit_distance(line, other) <= 2 for other in seen)
+            if not line.strip() or first and not near:
                 kept.append(line)
-            seen += [line] * (len(line) >= 10)
+            seen.setdefault(line, (doc_id, at))
         want[doc_id, None if text is None else "\n".join(kept), size] += 1
     assert got == want
 
 
+def test_short_lines_go_only_if_they_are_equal(spark):
+    rows = [(1, "Home | About\n\nFirst"), (2, "Home | About\n\nHome | Abouts\n}"), (3, "}\n \nFirst\nFirst")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {(r["doc_id"], r["text"], r["n_removed"]) for r in got} == {(1, "Home | About\n\nFirst", 0), (2, "\nHome | Abouts\n}", 1), (3, " ", 3)}
+
+
 def test_language_on_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2

@@ -2,7 +2,8 @@
 
 Each line is cut into one segment more than the edits allowed. Two lines within that many edits
 share a whole segment, at nearly the same place, so the segments of a line are looked up among the
-substrings of lines of about its length. Lines that meet are verified by edit distance.
+substrings of lines of about its length. Lines that meet are verified by edit distance. Short lines
+are only looked up whole, since a few edits would turn many of them into something else.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from vidpulse.llm.hashing import ODD, mixed, power_table
 
 #: Lines that share a segment and are compared in one task; longer lists are split.
 LIST_LINES = 2000
+#: Characters whose segments are hashed at once, about. Hashing takes some forty times as much memory.
+SLICE_CHARS = 400_000
 #: Stands for a substring that a line is too short for.
 NO_KEY = np.uint64((1 << 64) - 1)
 
@@ -89,12 +92,15 @@ def segment_keys(lines: list[str], edits: int) -> tuple[np.ndarray, np.ndarray]:
     return table[distinct], distinct.sum(axis=1)
 
 
-def first_places(ids: list, texts: list[str], least: int) -> dict[str, tuple]:
-    """Each distinct line of ``least`` characters or more, with its first place in corpus order."""
+def first_places(ids: list, texts: list[str]) -> dict[str, tuple]:
+    """Each distinct line that isn't blank, with its first place in corpus order."""
     first: dict[str, tuple] = {}
     for doc_id, text in zip(ids, texts, strict=True):
         for at, line in enumerate(text.split("\n")):
-            if len(line) >= least and (line not in first or in_order((doc_id, at)) < in_order(first[line])):
+            if line in first:
+                if in_order((doc_id, at)) < in_order(first[line]):
+                    first[line] = (doc_id, at)
+            elif line.strip():
                 first[line] = (doc_id, at)
     return first
 
@@ -110,12 +116,21 @@ def line_id(line: str) -> int:
 
 
 class Lines:
-    """The distinct lines of a chunk that are long enough, with their first place and keys."""
+    """The distinct lines of a chunk, long ones first, with their first place and keys.
+
+    A line of ``least`` characters or more has the keys of its segments, a shorter one a single key.
+    """
 
     def __init__(self, docs: bytes, edits: int, least: int):
         table, texts = unpacked(docs)
-        self.first = first_places(table["doc_id"].to_pylist(), texts, least)
-        self.keys, self.counts = segment_keys(list(self.first), edits)
+        first = first_places(table["doc_id"].to_pylist(), texts)
+        long, short = ([line for line in first if (len(line) >= least) == side] for side in (True, False))
+        self.first = {line: first[line] for line in long + short}
+        slices = np.cumsum([len(line) for line in long], dtype=np.int64) // SLICE_CHARS
+        cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(long)]
+        keys, counts = zip(*(segment_keys(long[a:b], edits) for a, b in zip(cuts, cuts[1:], strict=False)), strict=True)
+        whole = mixed(np.array([line_id(line) for line in short], np.int64).view(np.uint64))
+        self.keys, self.counts = np.concatenate((*keys, whole)), np.concatenate((*counts, np.ones(len(short), np.int64)))
         self.distinct, self.times = np.unique(self.keys, return_counts=True)
 
 
@@ -123,8 +138,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, least: int = 40) -> Dat
     """Keep only the first of all lines that are equal or nearly so.
 
     A line of ``docs`` with at least ``least`` characters goes if an earlier line of the corpus
-    (by ``doc_id``, then place in the text) is within ``edits`` edits of it. Shorter lines and
-    blank ones stay. Returns the columns of ``docs`` with the new ``text``, and ``n_lines`` and
+    (by ``doc_id``, then place in the text) that is as long is within ``edits`` edits of it. A
+    shorter line goes if an earlier one equals it. Blank lines stay. Returns the columns of ``docs`` with the new ``text``, and ``n_lines`` and
     ``n_removed``, which replace columns of those names. Null texts stay null. Rows that share an
     id count as one document, so equal lines at the same place in both stay.
     """
@@ -165,7 +180,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, least: int = 40) -> Dat
     firsts = stored(firsts, "first-lines")
 
     # Lists of different lines that share a segment. Copies of a line are one entry.
-    entries = met.select("id", F.explode("keys").alias("key")).distinct()
+    entries = met.where(F.length("line") >= least).select("id", F.explode("keys").alias("key")).distinct()
     lists = entries.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1")
     blocks = F.ceil(F.col("lines") * 2 / LIST_LINES)
     tasks = F.when(blocks == 1, F.array(F.col("key").cast("string"))).otherwise(block_pairs(F.col("key"), F.col("id"), blocks))
@@ -186,11 +201,11 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, least: int = 40) -> Dat
             table, texts = unpacked(row["docs"])
             fates = {f["id"]: None if f["near"] else (f["first"]["doc_id"], f["first"]["at"]) for f in row["fates"] or ()}
             ids = table["doc_id"].to_pylist()
-            kept_at = {line: fates.get(line_id(line), place) for line, place in first_places(ids, texts, least).items()}
+            kept_at = {line: fates.get(line_id(line), place) for line, place in first_places(ids, texts).items()}
             new, n_lines, n_removed = [], [], []
             for doc_id, text, old in zip(ids, texts, table["text"].to_pylist(), strict=True):
                 lines = text.split("\n")
-                kept = [line for at, line in enumerate(lines) if len(line) < least or kept_at[line] == (doc_id, at)]
+                kept = [line for at, line in enumerate(lines) if line not in kept_at or kept_at[line] == (doc_id, at)]
                 new.append(None if old is None else "\n".join(kept))
                 n_lines.append(len(lines))
                 n_removed.append(len(lines) - len(kept))
