@@ -174,7 +174,7 @@ def test_benchmark_items_with_other_values(spark):
     again = question.replace("12", "15").replace("3 dollars", "4 euros")
     docs = [(1, f"Some words. {again} The end."), (2, again.replace("15 apples again", "99 apples again")), (3, question.upper()), (4, "Nothing of the kind " * 9), *((r[0], r[1]) for r in ODD)]
     found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
-    assert {(r["doc_id"], r["item_id"], r["same_values"]) for r in found if r["doc_id"] != 2} == {(1, 1, False), (3, 1, True)}
+    assert {(r["doc_id"], r["item_id"], r["same_values"]) for r in found} == {(1, 1, False), (3, 1, True)}
 
 
 def test_neighbours_of_small_tables_are_exact(spark):
