@@ -177,6 +177,14 @@ def test_benchmark_items_with_other_values(spark):
     assert {(r["doc_id"], r["item_id"], r["same_values"]) for r in found} == {(1, 1, False), (3, 1, True)}
 
 
+def test_benchmark_items_of_many_values_or_few_words(spark):
+    order = "Order these by size: 12, 45, 7, 88, 3, 19, 54. Which is third, 7, 12, 19 or 45?"
+    items = spark.createDataFrame([(1, order), (2, "What is 3.5 times 12?"), (3, "")], "item_id long, text string")
+    docs = [(1, f"Now: {order}"), (2, order.replace("7", "6").replace("3", "2")), (3, "So what is 3.5 times 12? Well."), (4, "What is 3.5 times 13?"), (5, "What is 3,5 times 12?")]
+    found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert {(r["doc_id"], r["item_id"], r["at"], r["same_values"]) for r in found} == {(1, 1, 1, True), (3, 2, 1, True)}
+
+
 def test_neighbours_of_small_tables_are_exact(spark):
     draw = np.random.default_rng(6)
     rows = [(k, [float(x) for x in draw.standard_normal(5).astype(np.float32)]) for k in range(60)]
