@@ -185,6 +185,15 @@ def test_benchmark_items_of_many_values_or_few_words(spark):
     assert {(r["doc_id"], r["item_id"], r["at"], r["same_values"]) for r in found} == {(1, 1, 1, True), (3, 2, 1, True)}
 
 
+def test_benchmark_items_with_names_that_open_sentences(spark):
+    question = "Anna has 12 red apples. Anna gives 5 apples to Ben. Ben then eats 2 of them. How many are left?"
+    items = spark.createDataFrame([(1, question), (2, "Tell me how it is and then the rest")], "item_id long, text string")
+    again = question.replace("Anna", "Lucy").replace("Ben", "Tom")
+    docs = [(1, again), (2, question), (3, again.replace("Tom then", "How then")), (4, again.replace("Lucy gives", "Mary gives"))]
+    found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert {(r["doc_id"], r["same_values"]) for r in found if r["item_id"] == 1} == {(1, False), (2, True)}
+
+
 def test_neighbours_of_small_tables_are_exact(spark):
     draw = np.random.default_rng(6)
     rows = [(k, [float(x) for x in draw.standard_normal(5).astype(np.float32)]) for k in range(60)]
