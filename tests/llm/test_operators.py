@@ -225,6 +225,14 @@ def test_replies_are_linked_to_what_they_quote(spark):
     }
 
 
+def test_replies_quote_messages_that_share_lines(spark):
+    # Made-up mail turns.
+    end = "Best wishes\nAnn\nSales"
+    turns = [(1, 0, f"The first offer\n{end}"), (1, 1, f"The second offer\n{end}"), (1, 2, f"A third\n{end}"), (1, 3, "\n".join(f"> {line}" for line in f"The second offer\n{end}".split("\n")) + "\nAgreed")]
+    got = {r["turn"]: (r["text"], r["parent"], r["thread"], r["depth"]) for r in link_replies(spark.createDataFrame(turns, "conv_id long, turn long, text string")).collect()}
+    assert got[3] == ("Agreed", 1, 1, 1)
+
+
 def test_secrets_and_their_parts(spark):
     # Made-up credentials.
     key = "Zq8" + "aB3xY7" * 5

@@ -1,12 +1,12 @@
 """Rebuild conversations from messages that quote each other, as mail threads do.
 
-Quoted lines are found by their marks, matched by hash with the message that first wrote them, and
+Quoted lines are found by their marks, matched by hash with the messages that wrote them, and
 removed. What is left are replies in order, each tied to the message it answers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse.llm.common import stored
@@ -17,29 +17,62 @@ MARKS = r"^((?:\x20?>)+)"
 ATTRIBUTION = r"^(?:On|Le|Am|El)\b.*(?:wrote|écrit|schrieb|escribió)\x20?:\s*$"
 
 
+def _level(line: Column | str) -> Column:
+    return F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 1), r"\x20", ""))
+
+
+def _body(line: Column | str) -> Column:
+    """A line without quote marks; case and spacing do not matter."""
+    return F.lower(F.trim(F.regexp_replace(F.regexp_replace(line, MARKS, ""), r"\s+", " ")))
+
+
+def _originals(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """The message that holds most of each quote, the latest on a tie, as ``best(n, parent)``.
+
+    ``quoted`` has the lines of each quote that an earlier message wrote, and by how many messages.
+    The writers of a quote's rarest line are tried first. Writers of its other lines only follow
+    where those could hold as much, so common lines are rarely looked up.
+    """
+    quote = ["conv_id", "turn", "level"]
+    order = Window.partitionBy(*quote).orderBy("writers", "passage")
+    ranked = quoted.withColumn("place", F.row_number().over(order)).withColumn("left", F.sum("n").over(order.rowsBetween(0, Window.unboundedFollowing)))
+    ranked = stored(ranked, "quoted-lines")
+    writers = written.withColumnRenamed("turn", "parent")
+
+    def best(lines: DataFrame) -> DataFrame:
+        tried = lines.join(writers, ["conv_id", "passage"]).where("parent < turn").select(*quote, "parent").distinct()
+        held = tried.join(ranked.select(*quote, "passage", "n"), quote).join(writers, ["conv_id", "parent", "passage"])
+        held = held.groupBy(*quote, "parent").agg(F.sum("n").alias("n"))
+        return held.groupBy(*quote).agg(F.max(F.struct("n", "parent")).alias("best"))
+
+    first = stored(best(ranked.where("place = 1")), "first-originals")
+    others = ranked.where("place > 1").join(first, quote).where(F.col("left") >= F.col("best.n")).select(ranked.columns)
+    return first.union(best(others)).groupBy(*quote).agg(F.max("best").alias("best"))
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """Tie each of ``messages(conv_id, turn, text)`` to the message it quotes.
 
-    The outermost quote level names the parent: of the conversation's earlier messages, the one
-    that first wrote most of the quoted lines, the latest on a tie. Case and spacing of lines do
-    not matter. Returns the columns of ``messages`` with quotes and attribution lines removed from
-    ``text``, and ``parent`` (its turn, null if nothing is quoted or the original is missing),
-    ``thread`` (the turn that began the chain of replies) and ``depth`` (replies since then).
-    Ordered by ``conv_id, thread, turn``, every message follows what it answers. Null texts stay
-    null; rows with the same conversation and turn count as one message.
+    The outermost quote level names the parent: of the conversation's
+    earlier messages, the one that wrote most of the quoted lines, the latest on a tie. Case and
+    spacing of lines do not matter. Returns the columns of ``messages`` without quotes and
+    attribution lines in ``text``.
+    Adds ``parent`` (its turn, null if
+    nothing is quoted or no original is there), ``thread`` (the turn that began the chain of
+    replies) and ``depth`` (replies since then). Ordered by ``conv_id, thread, turn``, every message
+    follows what it answers. Null texts stay null; rows with the same conversation and turn count
+    as one message.
     """
     messages = messages.drop("parent", "thread", "depth")
     lines = messages.select("conv_id", "turn", F.explode(F.split("text", r"\r?\n")).alias("line"))
-    level = F.length(F.regexp_replace(F.regexp_extract("line", MARKS, 1), r"\x20", ""))
-    body = F.lower(F.trim(F.regexp_replace(F.regexp_replace("line", MARKS, ""), r"\s+", " ")))
-    lines = lines.select("conv_id", "turn", level.alias("level"), body.alias("body")).where("level < 2 and body != ''")
-    lines = lines.select("conv_id", "turn", "level", F.xxhash64("body").alias("passage"))
-    # One row per passage, however often a conversation repeats it.
-    written = lines.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("parent"))
-    quoted = lines.where("level = 1").groupBy("conv_id", "turn", "passage").agg(F.count("*").alias("n"))
-    answers = quoted.join(written, ["conv_id", "passage"]).where("parent < turn")
-    answers = answers.groupBy("conv_id", "turn", "parent").agg(F.sum("n").alias("n"))
-    answers = answers.groupBy("conv_id", "turn").agg(F.max(F.struct("n", "parent")).getField("parent").alias("parent"))
+    lines = lines.select("conv_id", "turn", _level("line").alias("level"), _body("line").alias("body")).where("body != ''")
+    lines = lines.groupBy("conv_id", "turn", "level", F.xxhash64("body").alias("passage")).agg(F.count("*").alias("n"))
+    lines = stored(lines, "message-lines")
+    written = lines.where("level = 0").select("conv_id", "turn", "passage")
+    known = written.groupBy("conv_id", "passage").agg(F.min("turn").alias("first"), F.count("*").alias("writers"))
+    quoted = lines.where("level = 1").join(known, ["conv_id", "passage"]).where("first < turn").drop("first")
+    quoted = stored(quoted, "known-quotes")
+    answers = _originals(quoted, written).groupBy("conv_id", "turn").agg(F.min(F.struct("level", "best.parent")).getField("parent").alias("parent"))
     answers = stored(answers, "replies")
 
     # Each round doubles the distance that is known, so long threads need few rounds.
