@@ -221,7 +221,7 @@ def test_replies_are_linked_to_what_they_quote(spark):
     got = {(r["conv_id"], r["turn"]): (r["text"], r["parent"], r["thread"], r["depth"]) for r in link_replies(spark.createDataFrame(turns, "conv_id long, turn long, text string")).collect()}
     assert got == {
         (1, 0): ("Shall we meet?\nAt noon.", None, 0, 0), (1, 1): ("Yes.", 0, 0, 1), (1, 2): ("Fine.", 1, 0, 2),
-        (1, 3): ("Hello", None, 3, 0), (1, 4): (None, None, 4, 0), (2, 0): ("Other talk", None, 0, 0),
+        (1, 3): ("> never written\nHello", None, 3, 0), (1, 4): (None, None, 4, 0), (2, 0): ("> At noon.\nOther talk", None, 0, 0),
     }
 
 
@@ -233,6 +233,13 @@ def test_replies_quote_messages_that_share_lines(spark):
     assert got[3] == ("Agreed", 1, 1, 1)
 
 
+def test_replies_to_a_missing_message(spark):
+    # Made-up mail turns.
+    turns = [(1, 0, "Shall we meet?"), (1, 2, "Bob wrote\n>> Shall we meet?\n>\n> Only here\n>>> print(1)\nFine.")]
+    got = {r["turn"]: (r["text"], r["parent"], r["thread"], r["depth"]) for r in link_replies(spark.createDataFrame(turns, "conv_id long, turn long, text string")).collect()}
+    assert got[2] == ("Bob wrote\n>\n> Only here\n>>> print(1)\nFine.", 0, 0, 1)
+
+
 def test_secrets_and_their_parts(spark):
     # Made-up credentials.
     key = "Zq8" + "aB3xY7" * 5

@@ -53,11 +53,11 @@ def _originals(quoted: DataFrame, written: DataFrame) -> DataFrame:
 def link_replies(messages: DataFrame) -> DataFrame:
     """Tie each of ``messages(conv_id, turn, text)`` to the message it quotes.
 
-    The outermost quote level names the parent: of the conversation's
+    The outermost quote level whose original is there names the parent: of the conversation's
     earlier messages, the one that wrote most of the quoted lines, the latest on a tie. Case and
-    spacing of lines do not matter. Returns the columns of ``messages`` without quotes and
-    attribution lines in ``text``.
-    Adds ``parent`` (its turn, null if
+    spacing of lines do not matter. Returns the columns of ``messages`` without the quoted lines
+    that an earlier message wrote, and without the attribution lines of such quotes, in ``text``.
+    Other marked lines stay, since they may be the only copy. Adds ``parent`` (its turn, null if
     nothing is quoted or no original is there), ``thread`` (the turn that began the chain of
     replies) and ``depth`` (replies since then). Ordered by ``conv_id, thread, turn``, every message
     follows what it answers. Null texts stay null; rows with the same conversation and turn count
@@ -70,7 +70,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     lines = stored(lines, "message-lines")
     written = lines.where("level = 0").select("conv_id", "turn", "passage")
     known = written.groupBy("conv_id", "passage").agg(F.min("turn").alias("first"), F.count("*").alias("writers"))
-    quoted = lines.where("level = 1").join(known, ["conv_id", "passage"]).where("first < turn").drop("first")
+    quoted = lines.where("level > 0").join(known, ["conv_id", "passage"]).where("first < turn").drop("first")
     quoted = stored(quoted, "known-quotes")
     answers = _originals(quoted, written).groupBy("conv_id", "turn").agg(F.min(F.struct("level", "best.parent")).getField("parent").alias("parent"))
     answers = stored(answers, "replies")
@@ -84,7 +84,15 @@ def link_replies(messages: DataFrame) -> DataFrame:
         chains = joined.select("conv_id", "turn", F.coalesce("__top", "thread").alias("thread"), (F.col("depth") + F.coalesce("__more", F.lit(0))).alias("depth"))
         chains = stored(chains, "threads")
 
-    own = F.filter(F.split("text", r"\r?\n"), lambda line: ~line.rlike(MARKS) & ~line.rlike(ATTRIBUTION))
-    linked = messages.join(answers, ["conv_id", "turn"], "left").join(chains, ["conv_id", "turn"], "left")
-    cleaned = linked.withColumn("text", F.trim(F.array_join(own, "\n")))
+    # Blank marked lines belong to the quote of their level.
+    gone = quoted.groupBy("conv_id", "turn").agg(F.collect_set("passage").alias("__passages"), F.collect_set("level").alias("__levels"))
+
+    def repeated(line: Column) -> Column:
+        body = _body(line)
+        return line.rlike(MARKS) & F.when(body == "", F.array_contains("__levels", _level(line))).otherwise(F.array_contains("__passages", F.xxhash64(body)))
+
+    own = F.filter(F.split("text", r"\r?\n"), lambda line: ~repeated(line) & ~line.rlike(ATTRIBUTION))
+    own = F.when(F.col("__levels").isNull(), F.col("text")).otherwise(F.array_join(own, "\n"))
+    linked = messages.join(answers, ["conv_id", "turn"], "left").join(gone, ["conv_id", "turn"], "left").join(chains, ["conv_id", "turn"], "left")
+    cleaned = linked.withColumn("text", F.trim(own))
     return cleaned.select(*messages.columns, "parent", F.coalesce("thread", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).alias("depth"))
