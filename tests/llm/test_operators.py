@@ -250,6 +250,12 @@ def test_secrets_and_their_parts(spark):
     assert got[3] == (0, 0, 0, f"identifier:0:8,key:9:{9 + len(key)},endpoint:{10 + len(key)}:{30 + len(key)}")
 
 
+def test_hex_secrets_complete_their_other_parts(spark):
+    # A made-up credential.
+    text = f"login: alice\nhttps://db.example.com\n{'0af1' * 8}"
+    assert scan_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["spans"] == "identifier:0:12,endpoint:13:35,hex:36:68"
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     from tokenizers import Tokenizer
 

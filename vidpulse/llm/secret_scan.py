@@ -25,7 +25,7 @@ WEAK = {
     "key": re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])[A-Za-z0-9+/_-]{20,}={0,2}"),
 }
 #: What each part can complete: a key needs to be told whose or where it is, and the reverse.
-COMPLETES = {"key": {"identifier", "endpoint", "access"}, "identifier": {"key", "assign"}, "endpoint": {"key", "assign", "access"}}
+COMPLETES = {"key": {"identifier", "endpoint", "access"}, "identifier": {"key", "assign", "hex"}, "endpoint": {"key", "assign", "access", "hex"}}
 ORDER = [*STRONG, *WEAK]
 
 Span = tuple[int, int, str]
