@@ -204,6 +204,14 @@ def test_neighbours_of_small_tables_are_exact(spark):
     assert {(r["query_id"], r["rank"], r["vec_id"]) for r in got} == want
 
 
+def test_rows_that_repeat_an_id_are_one_neighbour(spark):
+    draw = np.random.default_rng(8)
+    rows = [(k, [float(x) for x in draw.standard_normal(5)]) for k in range(40)]
+    got = nearest_neighbours(spark.createDataFrame(rows * 3, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, 7).collect()
+    vectors = {k: np.array(v) for k, v in rows}
+    assert [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"])] == sorted(range(1, 40), key=lambda k: -float(vectors[0] @ vectors[k]))[:7]
+
+
 def test_hilbert_curve_visits_neighbouring_cells():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = hilbert_keys(cells, 3)

@@ -112,11 +112,14 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20, cu
     if shape is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     valid = valid.where(F.size("embedding") == shape["size"])
-    picked = valid.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < (1 << 20) * min(1.0, sample_size / shape["n"])).select("embedding").limit(2 * sample_size)
-    sample = np.array([r["embedding"] for r in (picked.collect() or valid.select("embedding").limit(1).collect())])
+    picked = valid.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < (1 << 20) * min(1.0, sample_size / shape["n"])).select("vec_id", "embedding").limit(2 * sample_size)
+    drawn = picked.collect() or valid.select("vec_id", "embedding").limit(1).collect()
+    sample = np.array([r["embedding"] for r in drawn])
+    # Rows that repeat an id take up room among the nearest rows.
+    rows_an_id = len(drawn) / len({r["vec_id"] for r in drawn})
     fitted = Curves(sample, shape["longest"], curves)
     # The sample is thinner than the table, so fewer of its rows are as near as a true neighbour.
-    reach = fitted.reach(sample, max(1, round(count * len(sample) / shape["n"])), recall) if len(sample) > 100 else 1.0
+    reach = fitted.reach(sample, max(1, round(count * rows_an_id * len(sample) / shape["n"])), recall) if len(sample) > 100 else 1.0
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,17 +149,23 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20, cu
         asks = table["query"].to_numpy()
         ids = table["vec_id"].to_numpy()
         matrix = np.frombuffer(b"".join(table["vector"].to_pylist())).reshape(len(ids), -1)
-        others, other_ids, found = matrix[~asks], ids[~asks], []
+        order = np.flatnonzero(~asks)[np.argsort(ids[~asks], kind="stable")]
+        others, other_ids, found = matrix[order], ids[order], []
+        # An id may have several rows; its best one counts.
+        firsts = np.flatnonzero(np.diff(other_ids, prepend=other_ids[:1] - 1))
+        wanted = min(count, len(firsts))
         for start in range(0, int(asks.sum()), 200):
             queries, query_ids = matrix[asks][start : start + 200], ids[asks][start : start + 200]
             scores = queries @ others.T
             scores[query_ids[:, None] == other_ids] = -np.inf
-            least = -np.partition(-scores, min(count, len(others)) - 1, axis=1)[:, min(count, len(others)) - 1] if len(others) else []
+            by_id = scores if len(firsts) == len(others) else np.maximum.reduceat(scores, firsts, axis=1)
+            least = -np.partition(-by_id, wanted - 1, axis=1)[:, wanted - 1] if len(others) else []
             for query, query_id, row, bar in zip(queries, query_ids, scores, least, strict=True):
                 near = np.flatnonzero((row >= bar - 1e-9 * max(1.0, abs(bar) if np.isfinite(bar) else 1.0)) & np.isfinite(row))
                 # Summed row by row, equal vectors get equal scores wherever they stand.
                 exact = (others[near] * query).sum(axis=1)
-                best = np.lexsort((other_ids[near], -exact))[:count]
+                best = np.lexsort((other_ids[near], -exact))
+                best = best[np.sort(np.unique(other_ids[near][best], return_index=True)[1])][:count]
                 found.append((np.full(len(best), query_id), other_ids[near][best], exact[best]))
         columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
