@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidpulse.llm.collocations import collocations
 from vidpulse.llm.decontamination import contaminated
+from vidpulse.llm.divergence import source_divergence
 from vidpulse.llm.language import identify, learn_profiles
 from vidpulse.llm.lines import drop_repeated_lines
 from vidpulse.llm.mixing import mix_plan
@@ -16,7 +18,8 @@ from vidpulse.llm.neighbours import nearest_neighbours
 from vidpulse.llm.repeats import remove_repeats
 from vidpulse.llm.secret_scan import scan_secrets
 from vidpulse.llm.token_counts import count_tokens
-from vidpulse.session import spark_job
+from vidpulse.llm.warc import read_archives, write_archives
+from vidpulse.session import spark_job, work_dir
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -82,3 +85,23 @@ def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest_neighbours(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+@spark_job
+def compare_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each one off."""
+    return source_divergence(table(spark, root, "documents")).select("lang", "source", "part", "item", "value", "rank")
+
+
+@spark_job
+def mine_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words go together most."""
+    return collocations(table(spark, root, "documents"))
+
+
+@spark_job
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages as WARC archives, and report every record as it reads back."""
+    archives = f"{work_dir(spark, 'archives')}/warc"
+    write_archives(table(spark, root, "pages"), archives)
+    return read_archives(spark, archives, with_html=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
