@@ -112,7 +112,8 @@ def count_phrases(docs: DataFrame, size: int, marks: Broadcast | None) -> DataFr
         yield from counted()
 
     counts = docs.select("text", "lang").mapInArrow(count, "lang string, phrase string, n long")
-    return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    # A slice sends each phrase once, so another count before the shuffle would hardly save any rows.
+    return counts.repartition("phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def marks_of(phrases: DataFrame, size: int) -> np.ndarray:
