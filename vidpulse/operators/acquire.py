@@ -7,7 +7,8 @@ batched responses back into one envelope) is ordinary DataFrame work, done in bl
 response with very many items is never gathered by one task.
 
 ``fetch`` must be safe to repeat: Spark may re-run a task, and results should be landed before
-they are reused.
+they are reused. It gives the records of its response, or the whole response as a dictionary whose
+``items`` are the records; the other fields are the response's header.
 """
 
 from __future__ import annotations
@@ -22,9 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidpulse.operators.relational import dense_index, ordered_join, running_offset
+from vidpulse.schemas import ENVELOPE_HEADER
 
 BATCH_SIZE = 50
 MAX_RESULTS = 200
+#: Position of the row that holds a response's header, before those of its items.
+HEADER = -1
 
 
 def channel_keys(hits: DataFrame) -> DataFrame:
@@ -116,19 +120,30 @@ def _caller(
     def call_each(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in rows:
             for _, row in frame.iterrows():
-                out, cap = [], limit(row)
-                for position, record in enumerate(fetch(*arg(row))):
+                answer, cap = fetch(*arg(row)), limit(row)
+                header = {k: v for k, v in answer.items() if k != "items"} if isinstance(answer, dict) else {}
+                records = answer.get("items") or [] if isinstance(answer, dict) else answer
+                keys = {c: row[c] for c in key_columns}
+                out = [{**keys, "position": -1, "item": json.dumps(header)}]
+                for position, record in enumerate(records):
                     if cap is not None and position >= cap:
                         break
-                    out.append({**{c: row[c] for c in key_columns}, "position": position, "item": json.dumps(record)})
+                    out.append({**keys, "position": position, "item": json.dumps(record)})
                 # Each answer is passed on before the next request is made.
                 yield pd.DataFrame(out, columns=[*key_columns, "position", "item"])
 
     return call_each
 
 
-def _typed(df: DataFrame, key_columns: list[str], schema: T.StructType) -> DataFrame:
-    return df.select(*key_columns, F.col("position").cast("int"), F.from_json("item", schema).alias("item"))
+def response_items(responses: DataFrame, key_columns: list[str], schema: T.StructType) -> DataFrame:
+    """The typed items of some responses as (key_columns..., position, item)."""
+    items = responses.where(F.col("position") > HEADER)
+    return items.select(*key_columns, F.col("position").cast("int"), F.from_json("item", schema).alias("item"))
+
+
+def response_headers(responses: DataFrame, key_columns: list[str]) -> DataFrame:
+    """The header of each response as (key_columns..., header), also of those without items."""
+    return responses.where(F.col("position") == HEADER).select(*key_columns, F.from_json("item", ENVELOPE_HEADER).alias("header"))
 
 
 def search_fetch(
@@ -140,6 +155,16 @@ def search_fetch(
 ) -> DataFrame:
     """Search each phrase and return its ranked hits as (term, position, item), capped per phrase.
 
+    Takes the arguments of :func:`search_responses`.
+    """
+    return response_items(search_responses(phrases, fetch, max_results, concurrency), ["term"], schema)
+
+
+def search_responses(
+    phrases: DataFrame, fetch: Callable[[str, int], Iterable[dict] | dict], max_results: int = MAX_RESULTS, concurrency: int | None = None
+) -> DataFrame:
+    """Search each phrase: (term, position, item) with JSON items, and the header at :data:`HEADER`.
+
     ``phrases`` has ``term`` and optionally ``max_channels``, the cap of each phrase; those
     without one take ``max_results``. ``fetch(term, limit)`` yields hit records in rank order. It
     also gets the phrase's ``region_code`` and ``relevance_language`` by name, if ``phrases`` has
@@ -156,8 +181,7 @@ def search_fetch(
 
     out_schema = "term string, position int, item string"
     search = (lambda term, cap, *where: fetch(term, cap, **dict(zip(scope, where)))) if scope else fetch
-    raw = calls.mapInPandas(_caller(search, ["term"], lambda r: (r["term"], limit(r), *(r[c] for c in scope)), limit), out_schema)
-    return _typed(raw, ["term"], schema)
+    return calls.mapInPandas(_caller(search, ["term"], lambda r: (r["term"], limit(r), *(r[c] for c in scope)), limit), out_schema)
 
 
 def batched_lookup(
@@ -171,13 +195,19 @@ def batched_lookup(
 
     Returns (key_columns..., position, item) with ``position`` the record's place in its response.
     """
+    return response_items(lookup_responses(batches, fetch, key_columns, concurrency), key_columns, schema)
+
+
+def lookup_responses(
+    batches: DataFrame, fetch: Callable[[list[str]], Iterable[dict] | dict], key_columns: list[str], concurrency: int = 8
+) -> DataFrame:
+    """Like :func:`batched_lookup`, with JSON items and each response's header at :data:`HEADER`."""
     calls = batches.select(*key_columns, "ids").repartition(concurrency)
     types = ", ".join(f"{c} {dict(batches.dtypes)[c]}" for c in key_columns)
-    raw = calls.mapInPandas(
+    return calls.mapInPandas(
         _caller(fetch, key_columns, lambda r: ([i for i in r["ids"].split(",") if i],), lambda r: None),
         f"{types}, position int, item string",
     )
-    return _typed(raw, key_columns, schema)
 
 
 def expand_uploads(
@@ -202,6 +232,6 @@ def expand_uploads(
         _caller(fetch, ["file_name", "channel_position", "channelId"], lambda r: (r["ids"], int(r["most"])), lambda r: int(r["most"])),
         "file_name string, channel_position int, channelId string, position int, item string",
     )
-    return _typed(raw, ["file_name", "channel_position", "channelId"], entry).select(
+    return response_items(raw, ["file_name", "channel_position", "channelId"], entry).select(
         "file_name", "channel_position", "channelId", F.col("position").alias("entry_position"), F.col("item.contentDetails.videoId").alias("videoId")
     )

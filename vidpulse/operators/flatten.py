@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from vidpulse.functions.casts import cast_counter, parse_timestamp
 
 
-def flatten_search(rows: DataFrame) -> DataFrame:
+def flatten_search(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per search hit: channel profile fields, default thumbnail, parsed publish times.
 
     The hit's ``title`` (equal to the channel title) and the thumbnail set are dropped.
     """
     snippet = F.col("item.snippet")
     return rows.select(
+        *keep,
         snippet.channelId.alias("channelId"),
         snippet.channelTitle.alias("channelTitle"),
         snippet.description.alias("description"),
@@ -31,11 +32,12 @@ def flatten_search(rows: DataFrame) -> DataFrame:
     )
 
 
-def flatten_channels(rows: DataFrame) -> DataFrame:
+def flatten_channels(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per channel state: 64-bit counters, topics and playlists as they arrived."""
     item = F.col("item")
     stats = item.statistics
     return rows.select(
+        *keep,
         item.id.alias("channelId"),
         cast_counter(stats.viewCount).alias("viewCount"),
         cast_counter(stats.subscriberCount).alias("subscriberCount"),
@@ -48,13 +50,14 @@ def flatten_channels(rows: DataFrame) -> DataFrame:
     )
 
 
-def flatten_videos(rows: DataFrame) -> DataFrame:
+def flatten_videos(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per video snippet: localized description, medium thumbnail, typed category and time.
 
     The video id and its counters are not part of the snippet history.
     """
     snippet = F.col("item.snippet")
     return rows.select(
+        *keep,
         snippet.channelId.alias("channelId"),
         snippet.channelTitle.alias("channelTitle"),
         snippet.title.alias("title"),
@@ -69,9 +72,9 @@ def flatten_videos(rows: DataFrame) -> DataFrame:
 FLATTENERS = {"search": flatten_search, "channels": flatten_channels, "videos": flatten_videos}
 
 
-def flatten(kind: str, rows: DataFrame) -> DataFrame:
-    """Flatten ``rows`` of ``kind`` with that kind's flattener."""
-    return FLATTENERS[kind](rows)
+def flatten(kind: str, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flatten ``rows`` of ``kind`` with that kind's flattener, with the columns ``keep`` in front."""
+    return FLATTENERS[kind](rows, keep)
 
 
 def silver_rows(kind: str, rows: DataFrame) -> DataFrame:

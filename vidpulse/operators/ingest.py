@@ -21,16 +21,19 @@ from vidpulse.schemas import KINDS
 
 EPOCH = dt.date(1970, 1, 1)
 
+#: Columns of a listing that the manifest and the file selection keep: facts about the object, and
+#: the header of the response it holds.
+LISTED = ("container", "size_bytes", "modified_at", "etag", "next_page_token", "region_code", "total_results", "results_per_page")
+
 
 def landing_manifest(listing: DataFrame) -> DataFrame:
     """Parse every landing object's name.
 
-    ``listing`` needs ``path``; ``container``, ``size_bytes`` and ``modified_at`` are copied when
-    present. Adds file_name, valid, kind, phrase, dateRead, capturedAt and bronze_name.
+    ``listing`` needs ``path``; the columns of :data:`LISTED` are copied when present. Adds file_name, valid, kind, phrase, dateRead, capturedAt and bronze_name.
     """
     name = file_name_of("path")
     parsed = parse_snapshot_path(F.col("path"))
-    extras = [c for c in ("container", "size_bytes", "modified_at") if c in listing.columns]
+    extras = [c for c in LISTED if c in listing.columns]
     return listing.select(
         "path",
         name.alias("file_name"),
@@ -104,7 +107,7 @@ def landing_selection(manifest: DataFrame, watermarks: DataFrame, kinds: tuple[s
         "capturedAt",
         "bronze_name",
         "watermark",
-        *[c for c in ("modified_at", "size_bytes", "container") if c in manifest.columns],
+        *[c for c in LISTED if c in manifest.columns],
         (reason == "copied").alias("selected"),
         reason.alias("reason"),
     )
@@ -122,6 +125,16 @@ def latest_snapshots(manifest: DataFrame, kinds: tuple[str, ...] = KINDS) -> Dat
     return snapshots.join(winners, ["kind", "phrase", "dateRead", "path"], "left_semi")
 
 
+def skipped_snapshots(manifest: DataFrame, watermarks: DataFrame, bronze_paths: DataFrame) -> DataFrame:
+    """Snapshots that a daily ingest has passed over for good and bronze lacks.
+
+    They are dated on or before their kind's watermark, and the last capture of their phrase and day.
+    ``bronze_paths`` lists the ``path`` of each document in bronze.
+    """
+    dated = latest_snapshots(manifest).join(F.broadcast(watermarks), "kind").where(F.col("dateRead") <= F.col("watermark"))
+    return dated.drop("watermark").join(bronze_paths, "path", "left_anti")
+
+
 def advance_watermark(manifest: DataFrame, watermarks: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataFrame:
     """New watermark per kind: the greatest of the old one and every newer snapshot date.
 

@@ -197,3 +197,26 @@ def ordered_join(
         ).alias(alias),
         F.sum("__n").alias(f"{alias}_count"),
     )
+
+
+def exact_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The median of a non-null integer column per group: ``keys, n, median``.
+
+    With an even number of rows it is the mean of the two middle ones. Rows are first counted per
+    distinct value, and the values put into ranges less than one percent wide. Only the ranges that hold
+    a middle row are then ordered, so no task ever sorts or collects a large group.
+    """
+    counts = df.groupBy(*keys, F.col(value).alias("__value")).agg(F.count("*").alias("__n"))
+    counts = counts.withColumn("__range", F.floor(F.signum(F.col("__value").cast("double")) * F.log10(F.abs(F.col("__value").cast("double")) + 1) * 256))
+    ranges = counts.groupBy(*keys, "__range").agg(F.sum("__n").alias("__held"))
+    up_to, whole = Window.partitionBy(*keys).orderBy("__range"), Window.partitionBy(*keys)
+    ranges = ranges.withColumns({"__before": F.sum("__held").over(up_to) - F.col("__held"), "n": F.sum("__held").over(whole)})
+    low, high = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+    middle = ranges.where((F.col("__before") < high) & (F.col("__before") + F.col("__held") >= low)).drop("__held")
+    inside = Window.partitionBy(*keys, "__range").orderBy("__value")
+    placed = counts.join(middle, [*keys, "__range"]).withColumn("__last", F.col("__before") + F.sum("__n").over(inside))
+
+    def at(place: Column) -> Column:
+        return F.min(F.when(F.col("__last") >= place, F.col("__value"))).cast("decimal(20,0)")
+
+    return placed.groupBy(*keys, "n").agg(((at(low) + at(high)) / 2).cast("double").alias("median"))

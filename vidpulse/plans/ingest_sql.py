@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from vidpulse.plans.silver_sql import MANIFEST_CTE
+from vidpulse.plans.silver_sql import MANIFEST_CTE, channel_rows, search_rows, video_rows
 
 _WATERMARKS = """
 kinds AS (SELECT * FROM (VALUES ('search'), ('channels'), ('videos')) AS t(kind)),
@@ -76,3 +76,15 @@ LEFT JOIN items i ON b.kind = i.kind AND b.file_name = i.file_name
 WHERE b.dateRead > w.watermark"""
 
 REFRESH_ALL_SQL = f"""SELECT kind, new_watermark AS watermark FROM ({ADVANCE_WATERMARK_SQL})"""
+
+INGEST_LANDED_DOCUMENTS_SQL = f"""WITH {MANIFEST_CTE}, {_WATERMARKS}, {_ITEM_COUNTS},
+copied AS (SELECT b.* FROM bronze b JOIN wm w ON b.kind = w.kind WHERE b.dateRead > w.watermark),
+silver AS (
+  SELECT file_name, count(*) AS n FROM ({search_rows("copied", ", b.file_name")}) GROUP BY file_name
+  UNION ALL SELECT file_name, count(*) FROM ({channel_rows("copied", ", b.file_name")}) GROUP BY file_name
+  UNION ALL SELECT file_name, count(*) FROM ({video_rows("copied", ", b.file_name")}) GROUP BY file_name
+)
+SELECT c.kind, c.phrase, c.dateRead, c.bronze_name, f.etag, f.next_page_token, f.region_code, f.total_results, f.results_per_page,
+  CAST(coalesce(i.n, 0) AS BIGINT) AS n_items, CAST(coalesce(s.n, 0) AS BIGINT) AS n_silver_rows
+FROM copied c JOIN landing_files f ON f.path = c.path
+LEFT JOIN items i ON c.kind = i.kind AND c.file_name = i.file_name LEFT JOIN silver s ON c.file_name = s.file_name"""

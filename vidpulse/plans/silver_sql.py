@@ -56,16 +56,16 @@ bronze AS (
 )"""
 
 
-def _search_rows(files: str) -> str:
+def search_rows(files: str, more: str = "") -> str:
     s = "h.item.snippet"
     return f"""
   SELECT DISTINCT {s}.channelId AS channelId, {s}.channelTitle AS channelTitle, {s}.description AS description,
     {s}.liveBroadcastContent AS liveBroadcastContent, {s}.thumbnails."default".url AS thumbnailUrl,
-    {iso(f"{s}.publishedAt")} AS publishedAt, {iso(f"{s}.publishTime")} AS publishTime, b.dateRead
+    {iso(f"{s}.publishedAt")} AS publishedAt, {iso(f"{s}.publishTime")} AS publishTime, b.dateRead{more}
   FROM search_hits h JOIN {files} b ON h.file_name = b.file_name AND b.kind = 'search'"""
 
 
-def _channel_rows(files: str) -> str:
+def channel_rows(files: str, more: str = "") -> str:
     i = "c.item"
     return f"""
   SELECT DISTINCT {i}.id AS channelId, {whole(f"{i}.statistics.viewCount")} AS viewCount,
@@ -73,32 +73,32 @@ def _channel_rows(files: str) -> str:
     {i}.statistics.hiddenSubscriberCount AS hiddenSubscriberCount,
     {whole(f"{i}.statistics.videoCount")} AS videoCount,
     {i}.topicDetails.topicIds AS topicIds, {i}.topicDetails.topicCategories AS topicCategories,
-    {i}.contentDetails.relatedPlaylists AS relatedPlaylists, b.dateRead
+    {i}.contentDetails.relatedPlaylists AS relatedPlaylists, b.dateRead{more}
   FROM channel_stats c JOIN {files} b ON c.file_name = b.file_name AND b.kind = 'channels'"""
 
 
-def _video_rows(files: str) -> str:
+def video_rows(files: str, more: str = "") -> str:
     s = "v.item.snippet"
     return f"""
   SELECT DISTINCT {s}.channelId AS channelId, {s}.channelTitle AS channelTitle, {s}.title AS title,
     {s}.localized.description AS description, {s}.thumbnails.medium.url AS thumbnailUrl,
-    {whole(f"{s}.categoryId", "INTEGER")} AS categoryId, {iso(f"{s}.publishedAt")} AS publishedAt, b.dateRead
+    {whole(f"{s}.categoryId", "INTEGER")} AS categoryId, {iso(f"{s}.publishedAt")} AS publishedAt, b.dateRead{more}
   FROM video_records v JOIN {files} b ON v.file_name = b.file_name AND b.kind = 'videos'"""
 
 
 SILVER_CTE = f"""{MANIFEST_CTE},
-silver_search AS ({_search_rows("bronze")}),
-silver_channels AS ({_channel_rows("bronze")}),
-silver_videos AS ({_video_rows("bronze")})"""
+silver_search AS ({search_rows("bronze")}),
+silver_channels AS ({channel_rows("bronze")}),
+silver_videos AS ({video_rows("bronze")})"""
 
 SILVER_SEARCH_SQL = f"WITH {SILVER_CTE} SELECT * FROM silver_search"
 SILVER_CHANNELS_SQL = f"WITH {SILVER_CTE} SELECT * FROM silver_channels"
 SILVER_VIDEOS_SQL = f"WITH {SILVER_CTE} SELECT * FROM silver_videos"
 
 # Streams take every snapshot file of the kind, not only the last capture of a day.
-STREAM_SEARCH_SQL = f"WITH {MANIFEST_CTE} {_search_rows('snapshots')}"
-STREAM_CHANNELS_SQL = f"WITH {MANIFEST_CTE} {_channel_rows('snapshots')}"
-STREAM_VIDEOS_SQL = f"WITH {MANIFEST_CTE} {_video_rows('snapshots')}"
+STREAM_SEARCH_SQL = f"WITH {MANIFEST_CTE} {search_rows('snapshots')}"
+STREAM_CHANNELS_SQL = f"WITH {MANIFEST_CTE} {channel_rows('snapshots')}"
+STREAM_VIDEOS_SQL = f"WITH {MANIFEST_CTE} {video_rows('snapshots')}"
 
 REJECTED_VALUES_SQL = f"""WITH {MANIFEST_CTE},
 checks AS (
