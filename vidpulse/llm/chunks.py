@@ -18,12 +18,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidpulse.llm.common import stored
+from vidpulse.llm.common import frugal, stored
 
 #: Bytes of text in a chunk, and hashes in a range, about.
 CHUNK_BYTES, RANGE_HASHES = 4_000_000, 3_000_000
 
 
+def parts(batch: pa.RecordBatch, text_at: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a batch with about ``size`` bytes of text, a longer text on its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text_at)), 0).to_numpy(zero_copy_only=False)) // size
+    cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:], strict=False))
+
+
 def packed(docs: DataFrame, label: str) -> DataFrame:
     """Store documents, all columns, as compressed chunks: ``chunk``, ``docs``, ``n_bytes``."""
     text_at = docs.columns.index("text")
@@ -31,17 +38,15 @@ def packed(docs: DataFrame, label: str) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = pa.ipc.IpcWriteOptions(compression="zstd")
         for batch in batches:
-            ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text_at)), 0).to_numpy(zero_copy_only=False)) // CHUNK_BYTES
-            cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1), batch.num_rows]
-            for start, end in zip(cuts, cuts[1:], strict=False):
-                part, sink = batch.slice(start, end - start), pa.BufferOutputStream()
+            for part in parts(batch, text_at, CHUNK_BYTES):
+                sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, part.schema, options=options) as stream:
                     stream.write_batch(part)
                 size = pc.sum(pc.binary_length(part.column(text_at))).as_py() or 0
                 columns = [pa.array([uuid.uuid4().hex]), pa.array([sink.getvalue().to_pybytes()], pa.binary()), pa.array([size], pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["chunk", "docs", "n_bytes"])
 
-    return stored(docs.mapInArrow(pack, "chunk string, docs binary, n_bytes long"), label)
+    return stored(docs.mapInArrow(frugal(pack), "chunk string, docs binary, n_bytes long"), label)
 
 
 def unpacked(docs: bytes) -> tuple[pa.Table, list[str]]:
@@ -98,8 +103,8 @@ def found_elsewhere(chunks: DataFrame, send: Callable, width: int, label: str) -
                 rows.append({"chunk": chunk, "range": table["range"][0].as_py(), "bits": np.packbits(hit).tobytes()})
         return pa.Table.from_pylist(rows, pa.schema([("chunk", pa.string()), ("range", pa.int32()), ("bits", pa.binary())]))
 
-    sent = chunks.mapInArrow(ask, "range int, chunk string, asked binary, held binary")
-    answers = sent.groupBy("range").applyInArrow(answer, "chunk string, range int, bits binary")
+    sent = chunks.mapInArrow(frugal(ask), "range int, chunk string, asked binary, held binary")
+    answers = sent.groupBy("range").applyInArrow(frugal(answer), "chunk string, range int, bits binary")
     return stored(answers.groupBy("chunk").agg(F.collect_list(F.struct("range", "bits")).alias("answers")), label)
 
 

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidpulse.llm.common import stored
+from vidpulse.llm.common import frugal, stored
 from vidpulse.llm.hashing import ODD, mixed, word_hashes
 
 #: Words that a task counts at once, about.
@@ -111,7 +111,7 @@ def count_phrases(docs: DataFrame, size: int, marks: Broadcast | None) -> DataFr
                         held = 0
         yield from counted()
 
-    counts = docs.select("text", "lang").mapInArrow(count, "lang string, phrase string, n long")
+    counts = docs.select("text", "lang").mapInArrow(frugal(count), "lang string, phrase string, n long")
     # A slice sends each phrase once, so another count before the shuffle would hardly save any rows.
     return counts.repartition("phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
+import inspect
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +48,33 @@ def block_pairs(group: Column, member: Column, blocks: Column) -> Column:
     own = F.pmod(F.xxhash64(member), blocks)
     others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: other != own)
     return F.transform(others, lambda other: F.concat_ws("-", group.cast("string"), F.least(own, other), F.greatest(own, other)))
+
+
+def frugal(function: Callable) -> Callable:
+    """Let a function of Arrow batches, or of one table, return the memory that it freed once it is done.
+
+    Spark keeps Python workers for later tasks. Without this, each would go on holding the most that any
+    task before has needed, and an executor's idle workers could take the memory of its busy ones.
+    """
+
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    @functools.wraps(function)
+    def batches(rows):
+        try:
+            yield from function(rows)
+        finally:
+            release()
+
+    @functools.wraps(function)
+    def group(table):
+        try:
+            return function(table)
+        finally:
+            release()
+
+    return batches if inspect.isgeneratorfunction(function) else group

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from vidpulse.llm.common import stored
+from vidpulse.llm.common import frugal, stored
 from vidpulse.llm.hashing import word_hashes
 from vidpulse.llm.perfect_hash import PerfectHash, key_hashes
 
@@ -64,7 +64,7 @@ def document_frequencies(docs: DataFrame) -> DataFrame:
                     yield held()
         yield held()
 
-    counted = docs.select("text", "lang").mapInArrow(count, "lang string, term string, docs long")
+    counted = docs.select("text", "lang").mapInArrow(frugal(count), "lang string, term string, docs long")
     return counted.groupBy("lang", "term").agg(F.sum("docs").alias("docs"))
 
 
@@ -145,7 +145,7 @@ def recount(docs: DataFrame, hashes: dict, shards: dict[str, int]) -> DataFrame:
                         yield from held()
         yield from held()
 
-    counted = docs.select("text", "lang", "source").mapInArrow(count, "lang string, source string, shard long, slot long, n long")
+    counted = docs.select("text", "lang", "source").mapInArrow(frugal(count), "lang string, source string, shard long, slot long, n long")
     return counted.groupBy("lang", "source", "shard", "slot").agg(F.sum("n").alias("n"))
 
 

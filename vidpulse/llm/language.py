@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidpulse.llm.common import stored, uniform
+from vidpulse.llm.common import frugal, stored, uniform
 
 #: The prediction for texts without letters.
 UNDETERMINED = "und"
@@ -71,7 +71,7 @@ def learn_profiles(labelled: DataFrame, size: int = 400, per_language: int = 300
                 counts = np.bincount(at, np.concatenate([c for _, c in found]), len(grams))
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams.astype(np.int64)), pa.array(counts.astype(np.int64))], ["lang", "gram", "n"])
 
-    grams = picked.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    grams = picked.mapInArrow(frugal(count), "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     profiles: dict[str, list[int]] = {}
     for row in grams.withColumn("rank", rank).where(F.col("rank") <= size).orderBy("lang", "rank").toLocalIterator():
@@ -118,4 +118,4 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
 
     from pyspark.sql.types import DoubleType, StringType, StructType
 
-    return docs.mapInArrow(predict, StructType([*docs.schema.fields]).add("lang_pred", StringType()).add("score", DoubleType()))
+    return docs.mapInArrow(frugal(predict), StructType([*docs.schema.fields]).add("lang_pred", StringType()).add("score", DoubleType()))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from vidpulse.llm.chunks import answered, by_range, found_elsewhere, is_in, packed, ranges_for, unpacked
-from vidpulse.llm.common import block_pairs, stored
+from vidpulse.llm.common import block_pairs, frugal, stored
 from vidpulse.llm.hashing import ODD, mixed, power_table
 
 #: Lines that share a segment and are compared in one task; longer lists are split.
@@ -174,7 +174,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, least: int = 40) -> Dat
             ]
             yield pa.RecordBatch.from_arrays(columns, ["chunk", "id", "line", "doc_id", "at", "keys"])
 
-    met = with_keys.mapInArrow(meeting, f"chunk string, id long, line string, doc_id {kind}, at long, keys array<long>")
+    met = with_keys.mapInArrow(frugal(meeting), f"chunk string, id long, line string, doc_id {kind}, at long, keys array<long>")
     met = stored(met, "meeting-lines")
     firsts = met.groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("chunks"))
     firsts = stored(firsts, "first-lines")
@@ -192,7 +192,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, least: int = 40) -> Dat
         near = [row["id"] for k, row in enumerate(rows) if any(within(row["line"], rows[j]["line"], edits) for j in range(k))]
         return pa.table({"id": pa.array(near, pa.int64())})
 
-    near = tasks.join(texts, "id").groupBy("task").applyInArrow(compare, "id long").distinct().withColumn("near", F.lit(True))
+    near = tasks.join(texts, "id").groupBy("task").applyInArrow(frugal(compare), "id long").distinct().withColumn("near", F.lit(True))
     fates = firsts.join(near, "id", "left").select("id", "first", F.coalesce("near", F.lit(False)).alias("near"), "chunks")
     told = met.select("chunk", "id").join(fates.where("near or chunks > 1"), "id").groupBy("chunk").agg(F.collect_list(F.struct("id", "first", "near")).alias("fates"))
 
@@ -213,4 +213,4 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, least: int = 40) -> Dat
             yield from table.append_column("n_lines", pa.array(n_lines, pa.int64())).append_column("n_removed", pa.array(n_removed, pa.int64())).to_batches()
 
     schema = StructType([*docs.schema.fields]).add("n_lines", LongType()).add("n_removed", LongType())
-    return chunks.join(told, "chunk", "left").mapInArrow(rewrite, schema)
+    return chunks.join(told, "chunk", "left").mapInArrow(frugal(rewrite), schema)

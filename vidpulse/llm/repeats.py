@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vidpulse.llm.chunks import answered, by_range, found_elsewhere, is_in, packed, ranges_for, unpacked
+from vidpulse.llm.common import frugal
 from vidpulse.llm.hashing import window_hashes, word_hashes
 
 
@@ -101,4 +102,4 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     with_both = chunks_with_blocks.join(repeated.withColumnRenamed("answers", "windows"), "chunk", "left")
-    return with_both.mapInArrow(remove, f"doc_id {kind}, n_words long, n_removed long, text string")
+    return with_both.mapInArrow(frugal(remove), f"doc_id {kind}, n_words long, n_removed long, text string")
