@@ -56,7 +56,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     The outermost quote level whose original is there names the parent: of the conversation's
     earlier messages, the one that wrote most of the quoted lines, the latest on a tie. Case and
     spacing of lines do not matter. Returns the columns of ``messages`` without the quoted lines
-    that an earlier message wrote, and without the attribution lines of such quotes, in ``text``.
+    that an earlier message wrote, and without the attribution lines right above them, in ``text``.
     Other marked lines stay, since they may be the only copy. Adds ``parent`` (its turn, null if
     nothing is quoted or no original is there), ``thread`` (the turn that began the chain of
     replies) and ``depth`` (replies since then). Ordered by ``conv_id, thread, turn``, every message
@@ -91,8 +91,17 @@ def link_replies(messages: DataFrame) -> DataFrame:
         body = _body(line)
         return line.rlike(MARKS) & F.when(body == "", F.array_contains("__levels", _level(line))).otherwise(F.array_contains("__passages", F.xxhash64(body)))
 
-    own = F.filter(F.split("text", r"\r?\n"), lambda line: ~repeated(line) & ~line.rlike(ATTRIBUTION))
-    own = F.when(F.col("__levels").isNull(), F.col("text")).otherwise(F.array_join(own, "\n"))
+    every = F.split("text", r"\r?\n")
+
+    def belongs_to_quote(line: Column, at: Column) -> Column:
+        after = F.coalesce(F.get(every, at + 1), F.lit(""))
+        after = F.when(F.trim(after) == "", F.coalesce(F.get(every, at + 2), F.lit(""))).otherwise(after)
+        return repeated(line) | (line.rlike(ATTRIBUTION) & repeated(after))
+
+    own = F.array_join(F.filter(every, lambda line, at: ~belongs_to_quote(line, at)), "\n")
+    # Blank lines around a removed quote go with it; indents stay.
+    own = F.regexp_replace(F.regexp_replace(own, r"\A(?:[^\S\n]*\n)+", ""), r"\s+\z", "")
+    own = F.when(F.col("__levels").isNull(), F.col("text")).otherwise(own)
     linked = messages.join(answers, ["conv_id", "turn"], "left").join(gone, ["conv_id", "turn"], "left").join(chains, ["conv_id", "turn"], "left")
-    cleaned = linked.withColumn("text", F.trim(own))
+    cleaned = linked.withColumn("text", own)
     return cleaned.select(*messages.columns, "parent", F.coalesce("thread", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).alias("depth"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ ASSIGNED = ("password", "passwd", "secret", "token", "api")
 WEAK = {
     "identifier": re.compile(r"(?<![A-Za-z])(?:user(?:name)?|login|account|client_id)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9_.@-]{3,}", re.ASCII | re.IGNORECASE),
     "endpoint": re.compile(r"(?<![A-Za-z])(?:https?|postgres|mysql|mongodb|redis|amqp|s3)://[^\s\"'<>]{4,}", re.ASCII | re.IGNORECASE),
-    "key": re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])[A-Za-z0-9+/_-]{20,}={0,2}"),
+    "key": re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,}={0,2}"),
 }
 #: What each part can complete: a key needs to be told whose or where it is, and the reverse.
 COMPLETES = {"key": {"identifier", "endpoint", "access"}, "identifier": {"key", "assign", "hex"}, "endpoint": {"key", "assign", "access", "hex"}}
@@ -51,7 +52,9 @@ def linked_spans(text: str, strong: list[Span], scope: int) -> list[Span]:
     weak = [(m.start(), m.end(), kind) for kind, pattern in WEAK.items() for m in pattern.finditer(text)]
     if not weak:
         return []
-    weak = [(a, b, kind) for a, b, kind in weak if not any(x < b and a < y for x, y, _ in strong)]
+    # Where strong spans overlap, the one that reaches furthest tells for all that start before.
+    begins, reach = sorted(s[0] for s in strong), list(accumulate((s[1] for s in sorted(strong)), max))
+    weak = [(a, b, kind) for a, b, kind in weak if not (at := bisect_left(begins, b)) or reach[at - 1] <= a]
     starts = {kind: sorted(s[0] for s in strong + weak if s[2] == kind) for kind in ORDER}
     ends = {kind: sorted(s[1] for s in strong + weak if s[2] == kind) for kind in ORDER}
 

@@ -12,7 +12,9 @@ import functools
 import itertools
 import json
 import re
-from collections.abc import Iterator
+import unicodedata
+from collections import ChainMap
+from collections.abc import Iterator, MutableMapping
 
 import numpy as np
 import pyarrow as pa
@@ -139,8 +141,70 @@ class PrefixCounter(dict):
         if over == len(spans):
             return len(text)
         start, end = spans[over]
-        left = limit - (int(totals[over - 1]) if over else 0)
-        return next((cut for cut in range(end - 1, start, -1) if self.count(text[start:cut]) <= left), start)
+        return start + self.longest_start(text[start:end], limit - (int(totals[over - 1]) if over else 0))
+
+    def longest_start(self, word: str, limit: int) -> int:
+        """Characters of the longest start of a word that has at most ``limit`` tokens."""
+        best = start = settled = 0
+        specials = [m.span() for m in self.special.finditer(word)] if self.special else []
+        # A special token only counts once it is complete; until then, its characters are plain text.
+        for begin, end in [*specials, (len(word), len(word) + 1)]:
+            for length, tokens in self.starts(word[start : end - 1], limit - settled):
+                if settled + tokens <= limit:
+                    best = start + length
+            if begin == len(word):
+                break
+            settled += self.count(word[start:begin]) + 1
+            start = end
+            if settled > limit:
+                break
+        return best
+
+    def starts(self, text: str, most: int) -> Iterator[tuple[int, int]]:
+        """Length and number of tokens of every start of ``text``, until all others have over ``most``.
+
+        The text is cut where characters stop acting on each other, so each start is a start of the
+        normalized text, but for a few characters at its end.
+        """
+        yield 0, 0
+        cuts = [k for k, c in enumerate(text) if k == 0 or not acts_on_previous(text[k - 1], c)]
+        clusters = [(a, b, self.normalize(text[a:b])) for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True)]
+        normal = "".join(cluster for _, _, cluster in clusters)
+        if normal != self.normalize(text):
+            yield from ((k, self.count(text[:k])) for k in range(1, len(text) + 1))
+            return
+        pieces, at, before, done, held, table = self.cut(normal), 0, 0, 0, 0, {}
+        for a, b, cluster in clusters:
+            # The last piece that begins before this cluster may go on in it.
+            while at + 1 < len(pieces) and pieces[at + 1][1][0] < done:
+                before, at, table = before + self.piece(pieces[at][0]), at + 1, {}
+                held = len(normal[pieces[at][1][0] : done].encode())
+            piece, (start, end) = pieces[at] if pieces else ("", (0, 0))
+            if before + held // self.longest > most:
+                return
+            for k in range(a + 1, b + 1):
+                tail = cluster if k == b else self.normalize(text[a:k])
+                known = table if k == b and len(tail) == 1 else ChainMap({}, table)
+                if len(piece) <= LONG_PIECE or done <= start:
+                    tokens = sum(self.piece(p) for p, _ in self.cut(normal[start:done] + tail)) if len(piece) <= LONG_PIECE or done < start else self.joined("", "", tail, known)
+                elif done >= end:
+                    tokens = self.piece(piece) + sum(self.piece(p) for p, _ in self.cut(normal[end:done] + tail))
+                else:
+                    tokens = self.joined(piece[:held], normal[done - 1], tail, known)
+                yield k, before + tokens
+            held += len(cluster.encode()) if done >= start else 0
+            done += len(cluster)
+
+    def joined(self, piece: str, last: str, tail: str, table: MutableMapping) -> int:
+        """Tokens of a piece and what follows it. ``table`` holds the prefixes of the piece, ``last`` is its end."""
+        (more, _), *others = self.cut(last + tail)
+        longer = piece + more[len(last.encode()) :]
+        return self.closing(longer, len(longer), self.end, table)[1] + sum(self.piece(p) for p, _ in others)
+
+
+def acts_on_previous(previous: str, char: str) -> bool:
+    """Whether two characters may be normalized together: accents, parts of Korean syllables and spaces."""
+    return unicodedata.combining(char) > 0 or "\u1160" <= char <= "\u11ff" or previous.isspace() and char.isspace()
 
 
 @functools.lru_cache(maxsize=2)
