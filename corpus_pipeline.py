@@ -22,8 +22,14 @@ LEAST_LANGUAGE_SCORE = 0.25
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without letters, and those that are like no language of the corpus."""
-    found = identify(docs, learn_profiles(docs))
+    """Drop documents without letters, and those that are like no language of the corpus.
+
+    Languages are learned from the labels of the documents. Without any label, all documents stay.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles:
+        return docs
+    found = identify(docs, profiles)
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
 
 
