@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -276,3 +278,63 @@ def test_token_counts_equal_the_tokenizer(spark):
         text = by_id[r["doc_id"]] or ""
         assert (r["n_bytes"], r["n_tokens"], r["over_limit"]) == (len(text.encode()), count(text), count(text) > 20)
         assert r["fits_chars"] == max(k for k in range(len(text) + 1) if count(text[:k]) <= 20)
+
+
+def test_short_benchmark_items_need_uncommon_words(spark):
+    items = [(1, "The"), (2, "It is one of the"), (3, "How many apples are left in a basket of 12?"), (4, "Who wrote it?")]
+    filler = [(k, f"It is one of the days. Who wrote it? The end {k}.") for k in range(100, 140)]
+    docs = [(1, "He asks how many apples are left in a basket of 15? Well."), (2, "How many apples are left in a basket of 12?"), (3, "How many pears are left in a basket of 12?")]
+    found = contaminated(spark.createDataFrame(docs + filler, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"], r["at"], r["same_values"]) for r in found} == {(1, 3, 2, False), (2, 3, 0, True)}
+
+
+def test_replies_keep_what_is_no_quote(spark):
+    # Made-up mail turns.
+    turns = [(1, 0, "    indented code\nShall we?"), (1, 1, "On page 3 the board wrote:\n  it is fine\nOn Monday Ann wrote:\n\n> Shall we?\n\n  Yes.")]
+    got = {r["turn"]: r["text"] for r in link_replies(spark.createDataFrame(turns, "conv_id long, turn long, text string")).collect()}
+    assert got == {0: turns[0][2], 1: "On page 3 the board wrote:\n  it is fine\n\n\n  Yes."}
+
+
+def test_secrets_match_brute_force(spark):
+    # Made-up credentials between random pieces.
+    draw = random.Random(4)
+    pieces = ["password=hunter22", "api_key: abc", "AKIA" + "B2" * 9, "AKIA12", "0af1" * 6, "0af1", "user=ann", "https://db.example/x", "Zq8" + "aB3xY7" * 5, "word", "TOKEN='a/b+c=='"]
+    texts = [(k, "".join(draw.choice(pieces) + draw.choice([" ", "\n", ",", ""]) for _ in range(draw.randint(0, 12)))) for k in range(60)]
+    want = {}
+    for k, text in texts:
+        spans = [(m.start(), 0, m.end(), "assign") for m in re.finditer(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text) if len(m[1]) >= 6]
+        spans += [(m.start(), 1, m.end(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        spans += [(m.start(), 2, m.end(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        want[k] = ",".join(f"{kind}:{a}:{b}" for a, _, b, kind in sorted(spans))
+    got = scan_secrets(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["base_spans"] for r in got} == want
+    assert all(set(filter(None, r["base_spans"].split(","))) <= set(r["spans"].split(",")) for r in got)
+
+
+def test_long_texts_without_spaces_take_seconds(spark):
+    draw = random.Random(9)
+    texts = [",".join(str(draw.random()) for _ in range(50_000)), "".join(draw.choices("ABCDEFabcdefgh0123456789+/", k=1_000_000)), "".join(draw.choices("日本語で文を書くのは楽しい", k=300_000))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    start = time.monotonic()
+    assert scan_secrets(docs).count() == 3
+    scan_secrets(docs).collect()
+    assert time.monotonic() - start < 60
+    start = time.monotonic()
+    assert all(r["over_limit"] and 0 < r["fits_chars"] < 10_000 for r in count_tokens(docs, tokenizer()).collect())
+    assert time.monotonic() - start < 120
+
+
+def test_cuts_of_awkward_words_equal_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    from vidpulse.llm.token_counts import PrefixCounter
+
+    library, draw = Tokenizer.from_file(tokenizer()), random.Random(3)
+    with open(tokenizer(), encoding="utf-8") as file:
+        counter = PrefixCounter(file.read())
+    count = lambda text: len(library.encode(text, add_special_tokens=False).ids)
+    parts = ["'s", "'ll", "'", "a", "ing", "日本語", "é", "é", "İ", "　", "12", "!", "x̂", "<|endoftext|>", "<|end", "각", "가", "🙂", " "]
+    for _ in range(200):
+        text = "".join(draw.choices(["日", "é", "a", "é"], k=draw.choice([0, 130]))) + "".join(draw.choices(parts, k=draw.randint(1, 20)))
+        limit = draw.randint(0, count(text))
+        assert counter.longest_prefix(text, limit) == max(k for k in range(len(text) + 1) if count(text[:k]) <= limit)
