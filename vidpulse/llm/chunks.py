@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidpulse.llm.common import frugal, stored
+from vidpulse.llm.common import file_system, frugal, stored
+from vidpulse.session import work_dir
 
 #: Bytes of text in a chunk, and hashes in a range, about.
 CHUNK_BYTES, RANGE_HASHES = 4_000_000, 3_000_000
@@ -32,29 +33,46 @@ def parts(batch: pa.RecordBatch, text_at: int, size: int) -> Iterator[pa.RecordB
 
 
 def packed(docs: DataFrame, label: str) -> DataFrame:
-    """Store documents, all columns, as compressed chunks: ``chunk``, ``docs``, ``n_bytes``."""
-    text_at = docs.columns.index("text")
+    """Store documents, all columns, as compressed chunks: ``chunk``, ``docs``, ``n_bytes``.
+
+    ``docs`` only says where a chunk lies in the shared folder. Joins thus move answers about chunks, and
+    each task reads the chunks it works on (see :func:`unpacked`). A task writes all of its chunks into one
+    file; those of tasks that failed or ran twice are never named by a row.
+    """
+    text_at, root = docs.columns.index("text"), work_dir(docs.sparkSession, label)
+    system, folder = file_system(root)
+    system.create_dir(folder, recursive=True)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options = pa.ipc.IpcWriteOptions(compression="zstd")
-        for batch in batches:
-            for part in parts(batch, text_at, CHUNK_BYTES):
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, part.schema, options=options) as stream:
+        options, name = pa.ipc.IpcWriteOptions(compression="zstd"), uuid.uuid4().hex
+        system, folder = file_system(root)
+        with system.open_output_stream(f"{folder}/{name}", compression=None) as file:
+            for part in (part for batch in batches for part in parts(batch, text_at, CHUNK_BYTES)):
+                start = file.tell()
+                with pa.ipc.new_stream(file, part.schema, options=options) as stream:
                     stream.write_batch(part)
+                where = f"{root}/{name}|{start}|{file.tell() - start}"
                 size = pc.sum(pc.binary_length(part.column(text_at))).as_py() or 0
-                columns = [pa.array([uuid.uuid4().hex]), pa.array([sink.getvalue().to_pybytes()], pa.binary()), pa.array([size], pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["chunk", "docs", "n_bytes"])
+                yield pa.RecordBatch.from_pydict({"chunk": [f"{name}-{start}"], "docs": [where], "n_bytes": pa.array([size], pa.int64())})
 
-    return stored(docs.mapInArrow(frugal(pack), "chunk string, docs binary, n_bytes long"), label)
+    return stored(docs.mapInArrow(frugal(pack), "chunk string, docs string, n_bytes long"), f"{label}-list")
 
 
-def unpacked(docs: bytes) -> tuple[pa.Table, list[str]]:
+def unpacked(docs: str) -> tuple[pa.Table, list[str]]:
     """The documents of a chunk and their texts; null texts are empty."""
-    table = pa.ipc.open_stream(docs).read_all().combine_chunks()
+    path, start, size = docs.rsplit("|", 2)
+    system, path = file_system(path)
+    with system.open_input_file(path) as file:
+        table = pa.ipc.open_stream(file.read_at(int(size), int(start))).read_all().combine_chunks()
     return table, [text or "" for text in table["text"].to_pylist()]
 
 
+def spread(rows: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Deal rows about ``chunks`` over tasks. They are small, so Spark would put far too many into one."""
+    count = chunks.count()
+    return rows.repartition(max(1, min(count, 48 + count // 32)))
+
+
 def ranges_for(chunks: DataFrame, hashes_per_byte: float) -> int:
     """How many hash ranges keep each near ``RANGE_HASHES`` hashes."""
     total = chunks.agg(F.sum("n_bytes")).first()[0] or 0
@@ -77,15 +95,15 @@ def found_elsewhere(chunks: DataFrame, send: Callable, width: int, label: str) -
     """
     kind = np.dtype(f"u{width}")
 
-    def short(hashes: np.ndarray) -> bytes:
-        return np.unique((hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - 8 * width)).astype(kind)).tobytes() if width < 8 else hashes.tobytes()
+    def short(hashes: np.ndarray) -> np.ndarray:
+        return (hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - 8 * width)).astype(kind)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             asked, held = send(row)
             at = [k for k in range(len(asked)) if len(asked[k]) or len(held[k])]
-            exact = [(asked[k] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - 8 * width)).astype(kind).tobytes() for k in at]
-            columns = [pa.array(at, pa.int32()), pa.array([row["chunk"]] * len(at), pa.string()), pa.array(exact, pa.binary()), pa.array([short(held[k]) for k in at], pa.binary())]
+            exact = [short(asked[k]).tobytes() for k in at]
+            columns = [pa.array(at, pa.int32()), pa.array([row["chunk"]] * len(at), pa.string()), pa.array(exact, pa.binary()), pa.array([np.unique(short(held[k])).tobytes() for k in at], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["range", "chunk", "asked", "held"])
 
     def answer(table: pa.Table) -> pa.Table:
@@ -103,7 +121,7 @@ def found_elsewhere(chunks: DataFrame, send: Callable, width: int, label: str) -
                 rows.append({"chunk": chunk, "range": table["range"][0].as_py(), "bits": np.packbits(hit).tobytes()})
         return pa.Table.from_pylist(rows, pa.schema([("chunk", pa.string()), ("range", pa.int32()), ("bits", pa.binary())]))
 
-    sent = chunks.mapInArrow(frugal(ask), "range int, chunk string, asked binary, held binary")
+    sent = spread(chunks, chunks).mapInArrow(frugal(ask), "range int, chunk string, asked binary, held binary")
     answers = sent.groupBy("range").applyInArrow(frugal(answer), "chunk string, range int, bits binary")
     return stored(answers.groupBy("chunk").agg(F.collect_list(F.struct("range", "bits")).alias("answers")), label)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from vidpulse.llm.chunks import answered, by_range, found_elsewhere, is_in, packed, ranges_for, unpacked
+from vidpulse.llm.chunks import answered, by_range, found_elsewhere, is_in, packed, ranges_for, spread, unpacked
 from vidpulse.llm.common import block_pairs, frugal, stored
 from vidpulse.llm.hashing import ODD, mixed, power_table
 
@@ -121,8 +121,9 @@ class Lines:
     A line of ``least`` characters or more has the keys of its segments, a shorter one a single key.
     """
 
-    def __init__(self, docs: bytes, edits: int, least: int):
+    def __init__(self, docs: str, edits: int, least: int):
         table, texts = unpacked(docs)
+        self.id_type = table["doc_id"].type
         first = first_places(table["doc_id"].to_pylist(), texts)
         long, short = ([line for line in first if (len(line) >= least) == side] for side in (True, False))
         self.first = {line: first[line] for line in long + short}
@@ -168,13 +169,13 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, least: int = 40) -> Dat
                 pa.array([row["chunk"]] * len(found), pa.string()),
                 pa.array([line_id(line) for line, _, _ in found], pa.int64()),
                 pa.array([line for line, _, _ in found], pa.string()),
-                pa.array([place[0] for _, place, _ in found], unpacked(row["docs"])[0]["doc_id"].type),
+                pa.array([place[0] for _, place, _ in found], lines.id_type),
                 pa.array([place[1] for _, place, _ in found], pa.int64()),
                 pa.array([keys for _, _, keys in found], pa.list_(pa.int64())),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["chunk", "id", "line", "doc_id", "at", "keys"])
 
-    met = with_keys.mapInArrow(frugal(meeting), f"chunk string, id long, line string, doc_id {kind}, at long, keys array<long>")
+    met = spread(with_keys, chunks).mapInArrow(frugal(meeting), f"chunk string, id long, line string, doc_id {kind}, at long, keys array<long>")
     met = stored(met, "meeting-lines")
     firsts = met.groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("chunks"))
     firsts = stored(firsts, "first-lines")
@@ -213,4 +214,4 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, least: int = 40) -> Dat
             yield from table.append_column("n_lines", pa.array(n_lines, pa.int64())).append_column("n_removed", pa.array(n_removed, pa.int64())).to_batches()
 
     schema = StructType([*docs.schema.fields]).add("n_lines", LongType()).add("n_removed", LongType())
-    return chunks.join(told, "chunk", "left").mapInArrow(frugal(rewrite), schema)
+    return spread(chunks.join(told, "chunk", "left"), chunks).mapInArrow(frugal(rewrite), schema)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vidpulse.llm.chunks import answered, by_range, found_elsewhere, is_in, packed, ranges_for, unpacked
+from vidpulse.llm.chunks import answered, by_range, found_elsewhere, is_in, packed, ranges_for, spread, unpacked
 from vidpulse.llm.common import frugal
 from vidpulse.llm.hashing import window_hashes, word_hashes
 
@@ -23,7 +23,7 @@ from vidpulse.llm.hashing import window_hashes, word_hashes
 class Windows:
     """The blocks and windows of a chunk's texts."""
 
-    def __init__(self, docs: bytes, window: int):
+    def __init__(self, docs: str, window: int):
         self.window, self.block = window, (window + 1) // 2
         self.words, self.n_words = word_hashes([text.encode() for text in unpacked(docs)[1]])
         ends = np.repeat(np.cumsum(self.n_words), self.n_words)
@@ -102,4 +102,4 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     with_both = chunks_with_blocks.join(repeated.withColumnRenamed("answers", "windows"), "chunk", "left")
-    return with_both.mapInArrow(frugal(remove), f"doc_id {kind}, n_words long, n_removed long, text string")
+    return spread(with_both, chunks).mapInArrow(frugal(remove), f"doc_id {kind}, n_words long, n_removed long, text string")

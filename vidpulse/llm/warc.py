@@ -24,7 +24,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.llm.common import stored
+from vidpulse.llm.common import file_system, stored
 
 #: Compressed bytes after which a file is closed.
 FILE_BYTES = 1_000_000_000
@@ -42,16 +42,6 @@ IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "name string, n_records long, n_bytes long, sha256 string"
 
 
-def file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder and the folder's path in it, for a URI or a plain path."""
-    if ":" not in uri.split("/")[0]:
-        return fs.LocalFileSystem(), uri
-    scheme, path = uri.split(":", 1)
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + path.lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{path}")
-
-
 def sha1(data: bytes) -> str:
     """A digest as archives write it: SHA-1 in upper-case base 32."""
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
