@@ -163,4 +163,6 @@ def test_each_answer_is_passed_on_before_the_next_request():
     asked = []
     call = acquire._caller(lambda x: asked.append(x) or [{"x": x}], ["k"], lambda r: (r["k"],), lambda r: None)
     answers = call(iter([pd.DataFrame({"k": ["a", "b", "c"]})]))
-    assert next(answers)["k"].tolist() == ["a"] and asked == ["a"]
+    first = next(answers)
+    # The response's header comes before its items.
+    assert first[["k", "position"]].values.tolist() == [["a", -1], ["a", 0]] and asked == ["a"]

@@ -14,7 +14,8 @@ from vidpulse.operators.merge import merge_silver
 from vidpulse.plans.publish import land_envelopes_to
 from vidpulse.plans.silver import bronze_files, silver_frame
 from vidpulse.schemas import KINDS, POP_CHANNELS, SILVER_CHANNELS, SILVER_SEARCH, SILVER_VIDEOS, envelope_schema
-from vidpulse.sources.files import csv_export, csv_read, file_manifest, json_document_scan, parquet_scan
+from vidpulse.sources.files import csv_export, csv_read, json_document_scan, parquet_scan
+from vidpulse.sources.landing import landed_listing
 from vidpulse.sources.tables import item_rows, landing_listing
 from vidpulse.streaming.ingest import ingest_available
 
@@ -60,7 +61,7 @@ def test_landed_documents_read_back_with_their_items(spark, landed):
     ranked = source.select("file_name", "position", F.col("item.id").alias("id"))
     expected = ranked.withColumn("position", F.row_number().over(Window.partitionBy("file_name").orderBy("position")) - 1)
     assert rows_of(back) == rows_of(expected)
-    listed = file_manifest(spark, folder).count()
+    listed = landed_listing(spark, folder).count()
     assert listed == summary.count()
 
 

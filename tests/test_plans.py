@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from vidpulse.operators.merge import missing_rows
-from vidpulse.operators.relational import array_field, expand_struct, explode_items, nested_field, project_columns, union_by_name
+from vidpulse.operators.relational import explode_items, previous_snapshot, union_by_name
 from vidpulse.plans import gold, ingest
 from vidpulse.plans.silver import bronze_files, silver_frame
 from vidpulse.schemas import SILVER_CHANNELS
@@ -57,34 +57,15 @@ def test_merge_reads_only_incoming_days(spark, scratch_dir):
     assert "dynamicpruning" in plan
 
 
-def test_generic_projections(spark):
-    df = spark.createDataFrame(
-        [(1, [(("a", "u1"),), (("b", None),)], ("x", 2)), (2, [], ("y", 3)), (3, None, None)],
-        "id int, items array<struct<s:struct<name:string,url:string>>>, meta struct<k:string,v:int>",
-    )
+def test_exploded_items_and_unions(spark):
+    df = spark.createDataFrame([(1, ["a", "b"]), (2, []), (3, None)], "id int, items array<string>")
     exploded = explode_items(df, "items", position="pos")
-    assert sorted((r["id"], r["pos"]) for r in exploded.collect()) == [(1, 0), (1, 1)]
-    lifted = expand_struct(df, "meta")
-    assert lifted.columns == ["id", "items", "k", "v"]
-    urls = nested_field(exploded, url="item.s.url").select("url").collect()
-    assert sorted(r["url"] for r in urls if r["url"]) == ["u1"]
-    names = array_field(df, "items", "s", alias="ss").select(F.col("ss.name").alias("names")).collect()
-    assert names[0]["names"] == ["a", "b"]
-    projected = project_columns(df, keep=["id", "meta"], drop=["absent"], rename={"meta": "m"})
-    assert projected.columns == ["id", "m"]
-    assert union_by_name(projected, projected.select("m", "id")).count() == 6
+    assert sorted((r["id"], r["pos"], r["item"]) for r in exploded.collect()) == [(1, 0, "a"), (1, 1, "b")]
+    assert union_by_name(exploded, exploded.select("item", "pos", "id")).count() == 4
 
 
-def test_latest_and_previous_snapshot(spark):
-    from vidpulse.operators.relational import latest_snapshot, previous_snapshot
-
+def test_previous_snapshot(spark):
     d = dt.date
-    df = spark.createDataFrame(
-        [("a", d(2024, 1, 1), 1), ("a", d(2024, 1, 3), 2), ("a", d(2024, 1, 3), 3), (None, d(2024, 1, 2), 4), (None, d(2024, 1, 5), 5)],
-        "k string, day date, v int",
-    )
-    newest = sorted(((r["k"], r["v"]) for r in latest_snapshot(df, "k", "day").collect()), key=str)
-    assert newest == sorted([("a", 2), ("a", 3), (None, 5)], key=str)
     daily = spark.createDataFrame([("a", d(2024, 1, 1), 10), ("a", d(2024, 1, 4), 40), ("a", d(2024, 1, 9), 90)], "k string, day date, v int")
     prev = {r["day"]: (r["prev_day"], r["prev_v"]) for r in previous_snapshot(daily, "k", "day", ["day", "v"]).collect()}
     assert prev == {d(2024, 1, 9): (d(2024, 1, 4), 40), d(2024, 1, 4): (d(2024, 1, 1), 10), d(2024, 1, 1): (None, None)}

@@ -7,8 +7,6 @@ holding a large share of all rows is never sorted or collected by a single task.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,49 +21,6 @@ def explode_items(df: DataFrame, column: str = "items", position: str | None = N
     return df.select(*others, F.explode(column).alias("item"))
 
 
-def expand_struct(df: DataFrame, *structs: str) -> DataFrame:
-    """Lift the fields of the named struct columns to top-level columns, one level deep."""
-    keep = [c for c in df.columns if c not in structs]
-    return df.select(*keep, *[f"{s}.*" for s in structs])
-
-
-def nested_field(df: DataFrame, **paths: str) -> DataFrame:
-    """Add columns read from dotted paths, e.g. ``thumbnailUrl="snippet.thumbnails.medium.url"``."""
-    return df.withColumns({name: F.col(path) for name, path in paths.items()})
-
-
-def array_field(df: DataFrame, array: str, field: str, alias: str | None = None) -> DataFrame:
-    """Turn an array of structs into the array of one of their fields."""
-    return df.withColumn(alias or field, F.col(array).getField(field))
-
-
-def project_columns(
-    df: DataFrame,
-    keep: Iterable[str] | None = None,
-    drop: Iterable[str] = (),
-    rename: dict[str, str] | None = None,
-    replace: dict[str, Column] | None = None,
-) -> DataFrame:
-    """Select, drop (absent names are ignored), rename and replace columns."""
-    out = df.select(*keep) if keep is not None else df
-    out = out.drop(*drop)
-    if rename:
-        out = out.withColumnsRenamed(rename)
-    if replace:
-        out = out.withColumns(replace)
-    return out
-
-
-def filter_rows(df: DataFrame, predicate: str | Column) -> DataFrame:
-    """Rows satisfying a SQL or Column predicate."""
-    return df.where(predicate)
-
-
-def dedup_rows(df: DataFrame) -> DataFrame:
-    """Remove rows equal in every column (nulls, arrays and structs compare as values)."""
-    return df.distinct()
-
-
 def union_by_name(*frames: DataFrame, allow_missing: bool = False) -> DataFrame:
     """Bag union matched on column names."""
     out = frames[0]
@@ -79,18 +34,6 @@ def grouped_count(df: DataFrame, keys: list[str | Column], column: str, alias: s
     return df.groupBy(*keys).agg(F.count(column).alias(alias))
 
 
-def latest_snapshot(df: DataFrame, key: str, order: str = "dateRead") -> DataFrame:
-    """Rows on each key's greatest ``order`` value, ties kept.
-
-    The per-key maximum is a partially aggregated group-by; joining it back on (key, order)
-    spreads a hot key's rows over its days instead of sorting them all in one window task.
-    Null keys form their own group.
-    """
-    newest = df.groupBy(key).agg(F.max(order).alias("__newest"))
-    cond = [df[key].eqNullSafe(newest[key]), df[order] == newest["__newest"]]
-    return df.join(newest, cond, "left_semi")
-
-
 def latest_distinct(df: DataFrame, key: str, order: str, columns: list[str], keep_order: bool = False) -> DataFrame:
     """Distinct ``columns`` of each key's rows on its greatest ``order`` value, in one pass.
 

@@ -1,4 +1,4 @@
-"""File sources and sinks: JSON envelopes, the landing listing, Parquet history, CSV and catalog tables."""
+"""File sources and sinks: JSON envelopes, Parquet history, CSV and catalog tables."""
 
 from __future__ import annotations
 
@@ -25,20 +25,6 @@ def json_document_scan(spark: SparkSession, path: str, schema: T.StructType, nam
     return (documents if where is None else documents.where(where)).select("*", document_name().alias("file_name"), F.col("_metadata.file_path").alias("file_path"))
 
 
-def file_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """List every file under ``root`` recursively as (path, size_bytes, modified_at).
-
-    Uses the binary-file source with only metadata columns selected, so file contents are never
-    read and the listing stays distributed.
-    """
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(root)
-        .select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
-    )
-
-
 def parquet_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table with ``schema``, columns in schema order; empty if it does not exist yet."""
     try:

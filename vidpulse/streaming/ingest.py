@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from vidpulse.functions.names import parse_snapshot_name
 from vidpulse.operators.flatten import silver_rows
 from vidpulse.operators.merge import merge_silver
+from vidpulse.operators.relational import explode_items
 from vidpulse.schemas import SILVER_SCHEMAS, envelope_schema
 from vidpulse.sources.files import parquet_scan
 from vidpulse.sources.landing import DOCUMENT_FILES, document_name
@@ -50,9 +51,7 @@ def snapshot_items(documents: DataFrame, kind: str) -> DataFrame:
     """Items of documents named as snapshots of ``kind``, with the document's ``dateRead``."""
     parsed = parse_snapshot_name(F.col("file_name"))
     named = documents.select("file_name", "items", parsed["kind"].alias("__kind"), parsed["dateRead"].alias("dateRead"))
-    return named.where(F.col("__kind") == kind).select(
-        "file_name", "dateRead", F.posexplode("items").alias("position", "item")
-    )
+    return explode_items(named.where(F.col("__kind") == kind).drop("__kind"), position="position")
 
 
 def stream_ingest(
