@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, rows_of
+from vidpulse.operators.bronze import read_bronze
 from vidpulse.operators.merge import merge_silver
 from vidpulse.plans.publish import land_envelopes_to
 from vidpulse.plans.silver import bronze_files, silver_frame
@@ -18,6 +21,7 @@ from vidpulse.sources.files import csv_export, csv_read, json_document_scan, par
 from vidpulse.sources.landing import landed_listing
 from vidpulse.sources.tables import item_rows, landing_listing
 from vidpulse.streaming.ingest import ingest_available
+from vidpulse.streaming.refresh import refresh_available
 
 
 def test_merge_is_replay_safe_with_nulls_and_arrays(spark, scratch_dir):
@@ -260,3 +264,34 @@ def test_refresh_publishes_silver_that_other_runs_added(spark, scratch_dir):
     merge_silver(silver_frame(spark, root, "videos", late), f"{scratch_dir}/silver/videos", SILVER_VIDEOS)
     run()
     assert published() == gold_of(spark, scratch_dir)
+
+
+def test_stream_refresh_in_any_order_and_grouping(spark, scratch_dir):
+    """Late and repeated captures reach gold alike, a restart adds nothing, and a cut document stops the run."""
+
+    def land(folder, kind, date, items):
+        os.makedirs(f"{folder}/{kind}", exist_ok=True)
+        with open(f"{folder}/{kind}/{kind}-a-{date}.json", "w") as file:
+            json.dump({"etag": "t", "items": items}, file, indent=1)
+
+    search = ("search", "2024-03-05", [{"snippet": {"channelId": "A", "channelTitle": 'a "b"\n'}}])
+    counts = [("channels", f"2024-03-0{d}-00000{d}", [{"id": "A", "statistics": {"viewCount": v}}]) for d, v in ((1, "5"), (3, "25"), (4, "26"))]
+    notes = ("notes", "2024-03-01", [])
+    results = []
+    for name, landings in (("together", [[*counts, search, notes]]), ("late", [[counts[2]], [search], [counts[1], notes], [counts[0]], []])):
+        landing, warehouse = f"{scratch_dir}/{name}/landing", f"{scratch_dir}/{name}/warehouse"
+        for documents in landings:
+            for document in documents:
+                land(landing, *document)
+            rows = refresh_available(spark, landing, warehouse, f"{scratch_dir}/{name}/checkpoint", max_files=2).collect()
+        results.append([tuple(r) for r in rows])
+        documents = read_bronze(spark, f"{warehouse}/bronze").where("position is null")
+        assert (documents.count(), documents.select("path").distinct().count()) == (4, 4)
+        assert spark.read.parquet(f"{warehouse}/silver/channels").count() == 3
+    assert results == [[('a "b"\n', "A", 1.0, None, None)]] * 2
+
+    with open(f"{landing}/channels/channels-b-2024-03-06.json", "w") as file:
+        file.write('{"items": [{"id": "A", "stat')  # made up: an upload that was cut off
+    with pytest.raises(StreamingQueryException):
+        refresh_available(spark, landing, warehouse, f"{scratch_dir}/late/checkpoint")
+    assert spark.read.parquet(f"{warehouse}/silver/channels").count() == 3

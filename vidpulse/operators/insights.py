@@ -7,13 +7,14 @@ file, the days of one channel, or counts per distinct value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vidpulse.functions.casts import cast_counter, parse_timestamp
 from vidpulse.functions.metrics import days_between
-from vidpulse.operators.gold import growth_between_newest
-from vidpulse.operators.relational import exact_median, latest_distinct, union_by_name
+from vidpulse.operators.gold import daily_views, growth_between_newest
+from vidpulse.operators.relational import exact_median, latest_distinct, ranked, union_by_name
 
 
 def phrase_leaderboard(counters: DataFrame, search: DataFrame) -> DataFrame:
@@ -75,20 +76,25 @@ def newest_days(days: DataFrame) -> DataFrame:
     return days.withColumn("age", F.row_number().over(newest)).where("age = 1").drop("age")
 
 
-def breakout_videos(videos: DataFrame) -> DataFrame:
-    """Each video's newest views against the median of its channel, with a title of that day.
+def video_ratios(videos: DataFrame) -> DataFrame:
+    """Each video's newest day and views, with the median of its channel and the ratio to it.
 
     ``videos`` are bronze video items with ``dateRead``. Videos without a readable count on their newest
     day are left out. The ratio is null where the median is 0.
     """
-    newest = newest_days(video_days(videos)).where("views is not null")
-    item, video = F.col("item"), ["channelId", "videoId", "dateRead"]
+    newest = newest_days(video_days(videos)).where("views is not null").select("channelId", "videoId", "dateRead", "views")
+    usual = exact_median(newest, ["channelId"], "views").select("channelId", F.col("median").alias("median_views"))
+    return newest.join(usual, "channelId").withColumn("ratio", F.try_divide(F.col("views").cast("double"), F.col("median_views")))
+
+
+def breakout_videos(videos: DataFrame) -> DataFrame:
+    """The :func:`video_ratios` of each video, with a title of its newest day."""
+    item = F.col("item")
     titles = videos.where(item.snippet.title.isNotNull()).groupBy(
         item.snippet.channelId.alias("channelId"), item.id.alias("videoId"), "dateRead"
     ).agg(F.min(item.snippet.title).alias("title"))
-    usual = exact_median(newest, ["channelId"], "views").withColumnRenamed("median", "median_views")
-    return newest.join(titles, video, "left").join(usual, "channelId").select(
-        "channelId", "videoId", "title", "views", "median_views", F.try_divide(F.col("views").cast("double"), F.col("median_views")).alias("ratio")
+    return video_ratios(videos).join(titles, ["channelId", "videoId", "dateRead"], "left").select(
+        "channelId", "videoId", "title", "views", "median_views", "ratio"
     )
 
 
@@ -209,3 +215,179 @@ def reconcile_layers(snapshots: DataFrame, bronze: DataFrame, items: DataFrame,
     return joined.select(
         *day, *(F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in names), (F.col("phrases") - F.coalesce("own_phrases", F.lit(0))).alias("missing_phrases")
     )
+
+
+def growth_sources(channels: DataFrame, videos: DataFrame) -> DataFrame:
+    """How much of each channel's growth came from videos published since its first day, and from older ones.
+
+    ``channels`` is the silver counter history and ``videos`` are bronze video items with ``dateRead``. A
+    channel needs two days with a readable count. A video counts with its newest readable views up to the
+    channel's last day. Counters of a channel and of its videos needn't agree, so the views of older videos
+    can come out negative. The share is null for a channel that gained nothing.
+    """
+    wide, item = "decimal(38,0)", F.col("item")
+    daily = daily_views(channels).where("channelId is not null and views is not null")
+    span = daily.groupBy("channelId").agg(
+        F.min("dateRead").alias("first_date"),
+        F.max("dateRead").alias("last_date"),
+        (F.max_by("views", "dateRead").cast("decimal(20,0)") - F.min_by("views", "dateRead").cast("decimal(20,0)")).cast(wide).alias("gained"),
+    ).where("first_date < last_date")
+    seen = videos.where(item.id.isNotNull() & item.snippet.channelId.isNotNull()).groupBy(
+        item.snippet.channelId.alias("channelId"), item.id.alias("videoId"), "dateRead"
+    ).agg(F.max(cast_counter(item.statistics.viewCount)).alias("views"), F.min(parse_timestamp(item.snippet.publishedAt)).alias("published"))
+    readable = F.when(F.col("views").isNotNull() & (F.col("dateRead") <= F.col("last_date")), F.col("dateRead"))
+    latest = seen.join(span.select("channelId", "first_date", "last_date"), "channelId").groupBy("channelId", "videoId", "first_date").agg(
+        F.max_by("views", readable).alias("views"), F.to_date(F.min("published")).alias("published")
+    )
+    new = latest.where("published > first_date").groupBy("channelId").agg(
+        F.count("views").alias("n_new"), F.sum(F.col("views").cast("decimal(20,0)")).cast(wide).alias("new_views")
+    )
+    counted = span.join(new, "channelId", "left").fillna({"n_new": 0}).withColumn("new_views", F.coalesce("new_views", F.lit(0).cast(wide)))
+    share = F.when(F.col("gained") > 0, F.col("new_views").cast("double") / F.col("gained").cast("double"))
+    return counted.select(
+        "channelId", "first_date", "last_date", "gained", "n_new", "new_views",
+        (F.col("gained") - F.col("new_views")).cast(wide).alias("older_views"), share.alias("new_share"),
+    )
+
+
+def phrase_yield(files: DataFrame, hits: DataFrame) -> DataFrame:
+    """What each search phrase finds that others don't, to tell which phrases are worth their requests.
+
+    ``files`` are the search files (``phrase, dateRead``) and ``hits`` the channels found in them (``phrase,
+    dateRead, channelId``). ``n_first`` counts the channels that a phrase found on an earlier day than all
+    others did; ``last_new`` is the last day on which it found one that nothing had found before that day.
+    """
+    found = hits.where("channelId is not null").groupBy("phrase", "channelId").agg(F.min("dateRead").alias("since"))
+    finders = found.groupBy("channelId", "since").agg(F.count("*").alias("n")).groupBy("channelId").agg(
+        F.min("since").alias("first"), F.min_by("n", "since").alias("firsts"), F.sum("n").alias("phrases")
+    )
+    new = F.col("since") == F.col("first")
+    channels = found.join(finders, "channelId").groupBy("phrase").agg(
+        F.count("*").alias("n_channels"),
+        F.count_if(F.col("phrases") == 1).alias("n_exclusive"),
+        F.count_if(new & (F.col("firsts") == 1)).alias("n_first"),
+        F.max(F.when(new, F.col("since"))).alias("last_new"),
+    )
+    searches = files.groupBy("phrase").agg(F.count("*").alias("n_searches"), F.max("dateRead").alias("last_search"))
+    return searches.join(channels, "phrase", "left").fillna(0, ["n_channels", "n_exclusive", "n_first"]).select(
+        "phrase", "n_searches", "last_search", "n_channels", "n_exclusive", "n_first", "last_new"
+    )
+
+
+def popularity_history(channels: DataFrame, search: DataFrame) -> DataFrame:
+    """Every channel's counters, title and rank by views as they stood on each snapshot day.
+
+    ``channels`` and ``search`` are the silver histories. A channel keeps its last counters and its last
+    title on days without new ones. Each change is repeated for the snapshot days until the next one, so the
+    histories are never joined by ranges of days. Of several values on one day the greatest counts.
+    """
+    counters = ["viewCount", "subscriberCount", "videoCount"]
+    captured = channels.where("channelId is not null").groupBy("channelId", "dateRead").agg(*(F.max(c).alias(c) for c in counters))
+    captured = captured.select("channelId", "dateRead", F.struct(F.col("dateRead").alias("counters_date"), *counters).alias("counts"))
+    titles = search.where("channelId is not null and channelTitle is not null").groupBy("channelId", "dateRead").agg(F.max("channelTitle").alias("title"))
+    changes = captured.join(titles, ["channelId", "dateRead"], "full")
+    # One row for each calendar day, so a single task can number them.
+    numbered = changes.groupBy("dateRead").agg(F.max(F.col("counts").isNotNull()).alias("snapshot")).withColumns(
+        {"day": F.row_number().over(Window.orderBy("dateRead")), "last": F.count("*").over(Window.partitionBy())}
+    )
+    history = Window.partitionBy("channelId").orderBy("day")
+    standing = changes.join(numbered.select("dateRead", "day", "last"), "dateRead").select(
+        "channelId", "day", F.coalesce(F.lead("day").over(history) - 1, "last").alias("until"),
+        F.last("counts", True).over(history).alias("counts"), F.last("title", True).over(history).alias("channelTitle"),
+    ).where("counts is not null")
+    days = standing.withColumn("day", F.explode(F.sequence(F.col("day").cast("long"), F.col("until").cast("long"))))
+    known = days.join(numbered.where("snapshot").select("day", "dateRead"), "day").select("dateRead", "channelId", "channelTitle", "counts.*")
+    return ranked(known, ["dateRead"], "viewCount").select("dateRead", "channelId", "channelTitle", "counters_date", *counters, "rank")
+
+
+def video_factors(videos: DataFrame) -> DataFrame:
+    """The tags, categories, weekday and hour of publication of each video: ``factor, value, channelId, videoId, ratio``.
+
+    ``videos`` are bronze video items with ``dateRead``. Videos count with their ratio of
+    :func:`video_ratios` and with what their newest day says; those without a ratio are left out. Tags are
+    compared in lower case without spaces around them. Weekdays go from 1 (Monday) to 7.
+    """
+    item, video = F.col("item"), ["channelId", "videoId"]
+    ratios = video_ratios(videos).where("ratio is not null").select(*video, "dateRead", "ratio")
+    latest = videos.select(
+        item.snippet.channelId.alias("channelId"), item.id.alias("videoId"), "dateRead",
+        item.snippet.tags.alias("tags"), cast_counter(item.snippet.categoryId, "int").cast("string").alias("category"),
+        parse_timestamp(item.snippet.publishedAt).alias("published"),
+    ).join(ratios, [*video, "dateRead"])
+
+    def factor(name: str, value: Column) -> Column:
+        return F.struct(F.lit(name).alias("factor"), value.alias("value"))
+
+    def listed(rows: DataFrame, *factors: Column) -> DataFrame:
+        return rows.select(*video, "ratio", F.explode(F.concat(*factors)).alias("f")).select("f.*", *video, "ratio")
+
+    tags = F.transform(F.coalesce("tags", F.array().cast("array<string>")), lambda tag: factor("tag", F.trim(F.lower(tag))))
+    published = latest.groupBy(*video, "ratio").agg(F.min("published").alias("published"))
+    weekday, hour = (F.weekday("published") + 1).cast("string"), F.hour("published").cast("string")
+    return union_by_name(
+        listed(latest, tags, F.array(factor("category", F.col("category")))),
+        listed(published, F.array(factor("weekday", weekday), factor("hour", hour))),
+    ).where("value != ''").distinct()
+
+
+def success_factors(factors: DataFrame) -> DataFrame:
+    """How the videos of each factor and value do against their channel's usual.
+
+    ``factors`` comes from :func:`video_factors`. It is read several times, so store it first.
+    """
+    key = ["factor", "value"]
+    spread = factors.groupBy(*key, "channelId").agg(F.count("*").alias("n")).groupBy(*key).agg(F.sum("n").alias("n_videos"), F.count("*").alias("n_channels"))
+    return spread.join(exact_median(factors, key, "ratio"), key).select(*key, "n_videos", "n_channels", F.col("median").alias("median_ratio"))
+
+
+def leaf_fields(schema: T.StructType, parent: str = "") -> dict[str, T.DataType]:
+    """The dotted name and type of each field that isn't itself a struct, at any depth."""
+    fields = {}
+    for field in schema.fields:
+        inner = isinstance(field.dataType, T.StructType)
+        fields |= leaf_fields(field.dataType, f"{parent}{field.name}.") if inner else {f"{parent}{field.name}": field.dataType}
+    return fields
+
+
+def field_profile(rows: DataFrame) -> DataFrame:
+    """How often each field of ``item`` is filled, how many values it takes, and since when.
+
+    ``rows`` has ``file_name, position, item, dateRead``; rows of one position in a file are copies and count
+    once. Each field has a row, even if nothing fills it. Empty texts and arrays are filled, and also counted
+    in ``n_empty``.
+    """
+    fields = leaf_fields(rows.schema["item"].dataType)
+
+    def at(name: str) -> Column:
+        column = F.col("item")
+        for part in name.split("."):
+            column = column.getField(part)
+        return column
+
+    def state(name: str, dtype: T.DataType) -> Column:
+        size = F.size(at(name)) if isinstance(dtype, T.ArrayType) else F.length(at(name)) if isinstance(dtype, T.StringType) else F.lit(1)
+        return F.when(at(name).isNull(), "-").when(size == 0, "0").otherwise("1")
+
+    def text(name: str, dtype: T.DataType) -> Column:
+        whole = F.to_json(at(name), {"ignoreNullFields": "false"}) if isinstance(dtype, (T.ArrayType, T.MapType)) else at(name).cast("string")
+        # A long value is told apart by its digest, which is longer than any text kept as it is.
+        return F.when(F.length(whole) < 64, whole).otherwise(F.sha2(whole, 256))
+
+    # Which fields an item fills is one short text, and there are few different ones a day.
+    states = rows.select("file_name", "position", "dateRead", F.concat(*(state(*f) for f in fields.items())).alias("states"))
+    states = states.dropDuplicates(["file_name", "position"]).groupBy("dateRead", "states").agg(F.count("*").alias("n"))
+    names = F.array(*map(F.lit, fields))
+    filled = states.select("dateRead", "n", F.explode(F.arrays_zip(names.alias("field"), F.split("states", "").alias("state"))).alias("f"))
+    known = F.col("f.state") != "-"
+    filled = filled.groupBy("f.field").agg(
+        F.sum("n").alias("n_items"),
+        F.sum(F.when(known, F.col("n"))).alias("n_filled"),
+        F.sum(F.when(F.col("f.state") == "0", F.col("n"))).alias("n_empty"),
+        F.min(F.when(known, F.col("dateRead"))).alias("first_filled"),
+        F.max(F.when(known, F.col("dateRead"))).alias("last_filled"),
+    )
+    values = rows.select(F.explode(F.array(*(F.struct(F.lit(name).alias("field"), text(name, dtype).alias("value")) for name, dtype in fields.items()))).alias("v"))
+    distinct = values.select("v.*").where("value is not null").distinct().groupBy("field").agg(F.count("*").alias("n_distinct"))
+    every = rows.sparkSession.createDataFrame([(name,) for name in fields], "field string")
+    counts = ["n_items", "n_filled", "n_empty", "n_distinct"]
+    return every.join(filled, "field", "left").join(distinct, "field", "left").fillna(0, counts).select("field", *counts, "first_filled", "last_filled")

@@ -142,15 +142,21 @@ def ordered_join(
     )
 
 
+def value_range(value: Column) -> Column:
+    """The number of a range less than one percent wide that holds a value; ranges are in order of value."""
+    number = value.cast("double")
+    return F.floor(F.signum(number) * F.log10(F.abs(number) + 1) * 256)
+
+
 def exact_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """The median of a non-null integer column per group: ``keys, n, median``.
+    """The median of a non-null numeric column per group: ``keys, n, median``.
 
     With an even number of rows it is the mean of the two middle ones. Rows are first counted per
     distinct value, and the values put into ranges less than one percent wide. Only the ranges that hold
     a middle row are then ordered, so no task ever sorts or collects a large group.
     """
     counts = df.groupBy(*keys, F.col(value).alias("__value")).agg(F.count("*").alias("__n"))
-    counts = counts.withColumn("__range", F.floor(F.signum(F.col("__value").cast("double")) * F.log10(F.abs(F.col("__value").cast("double")) + 1) * 256))
+    counts = counts.withColumn("__range", value_range(F.col("__value")))
     ranges = counts.groupBy(*keys, "__range").agg(F.sum("__n").alias("__held"))
     up_to, whole = Window.partitionBy(*keys).orderBy("__range"), Window.partitionBy(*keys)
     ranges = ranges.withColumns({"__before": F.sum("__held").over(up_to) - F.col("__held"), "n": F.sum("__held").over(whole)})
@@ -159,7 +165,26 @@ def exact_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     inside = Window.partitionBy(*keys, "__range").orderBy("__value")
     placed = counts.join(middle, [*keys, "__range"]).withColumn("__last", F.col("__before") + F.sum("__n").over(inside))
 
+    # Two 64-bit integers can add up to more than 64 bits.
+    exact = "double" if dict(df.dtypes)[value] == "double" else "decimal(20,0)"
+
     def at(place: Column) -> Column:
-        return F.min(F.when(F.col("__last") >= place, F.col("__value"))).cast("decimal(20,0)")
+        return F.min(F.when(F.col("__last") >= place, F.col("__value"))).cast(exact)
 
     return placed.groupBy(*keys, "n").agg(((at(low) + at(high)) / 2).cast("double").alias("median"))
+
+
+def ranked(df: DataFrame, keys: list[str], value: str, alias: str = "rank") -> DataFrame:
+    """Adds each row's place by ``value`` within its group, greatest first; equal values share a place.
+
+    Rows without a value have none. Like :func:`exact_median`, this orders counts per distinct value in
+    narrow ranges of values, so a large group is never sorted by one task. ``keys`` must not be null.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("__n"))
+    counts = counts.withColumn("__range", value_range(F.col(value)))
+    above = Window.partitionBy(*keys).orderBy(F.desc("__range")).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy(*keys, "__range").agg(F.sum("__n").alias("__held"))
+    ranges = ranges.withColumn("__above", F.coalesce(F.sum("__held").over(above), F.lit(0))).drop("__held")
+    inside = Window.partitionBy(*keys, "__range").orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    places = counts.join(ranges, [*keys, "__range"]).withColumn(alias, F.col("__above") + F.coalesce(F.sum("__n").over(inside), F.lit(0)) + 1)
+    return df.join(places.select(*keys, value, alias), [*keys, value], "left")

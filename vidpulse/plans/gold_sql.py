@@ -26,8 +26,8 @@ SELECT p.channelTitle, n.channelId, n.videoCount, n.viewCount,
 FROM newest n JOIN {profiles} p ON n.channelId = p.channelId"""
 
 
-def _growing(profiles: str) -> str:
-    return f"""WITH {SILVER_CTE}, {_PROFILES},
+def growing(profiles: str, silver: str = SILVER_CTE) -> str:
+    return f"""WITH {silver}, {_PROFILES},
 daily AS (SELECT channelId, dateRead, max(viewCount) AS v FROM silver_channels GROUP BY channelId, dateRead),
 paired AS (
   SELECT channelId, dateRead, v,
@@ -45,8 +45,8 @@ ORDER BY dailyViewsGrow DESC NULLS LAST"""
 
 POP_CHANNELS_SQL = _pop("profiles")
 POP_CHANNELS_LATEST_PROFILE_SQL = _pop("newest_profiles")
-GROWING_CHANNELS_SQL = _growing("profiles")
-GROWING_CHANNELS_LATEST_PROFILE_SQL = _growing("newest_profiles")
+GROWING_CHANNELS_SQL = growing("profiles")
+GROWING_CHANNELS_LATEST_PROFILE_SQL = growing("newest_profiles")
 
 
 def _uploads(period: str, distinct: bool, iso_year: bool) -> str:

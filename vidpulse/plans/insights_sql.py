@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from vidpulse.plans.silver_sql import MANIFEST_CTE, SILVER_CTE, iso, whole
+from vidpulse.operators.insights import leaf_fields
+from vidpulse.plans.silver_sql import MANIFEST_CTE, SILVER_CTE, channel_rows, iso, whole
+from vidpulse.schemas import ITEM_SCHEMAS
 
 PHRASE_LEADERBOARD_SQL = f"""WITH {SILVER_CTE},
 views AS (
@@ -115,3 +117,93 @@ SELECT g.kind, g.dateRead,
   (SELECT count(DISTINCT phrase) FROM snapshots s WHERE s.dateRead = g.dateRead
     AND phrase NOT IN (SELECT phrase FROM snapshots o WHERE o.kind = g.kind AND o.dateRead = g.dateRead)) AS missing_phrases
 FROM grid g"""
+
+GROWTH_SOURCES_SQL = f"""WITH {_VIDEOS},
+counters AS ({channel_rows("bronze")}),
+daily AS (SELECT channelId, dateRead, max(viewCount) AS v FROM counters WHERE channelId IS NOT NULL GROUP BY ALL HAVING max(viewCount) IS NOT NULL),
+span AS (
+  SELECT channelId, min(dateRead) AS first_date, max(dateRead) AS last_date, CAST(max_by(v, dateRead) AS HUGEINT) - min_by(v, dateRead) AS gained
+  FROM daily GROUP BY channelId HAVING count(*) > 1
+),
+published AS (SELECT channelId, videoId, CAST(min(publishedAt) AS DATE) AS day FROM items GROUP BY ALL),
+counted AS (
+  SELECT channelId, videoId, views FROM items JOIN span USING (channelId) WHERE views IS NOT NULL AND dateRead <= last_date
+  QUALIFY row_number() OVER (PARTITION BY channelId, videoId ORDER BY dateRead DESC, views DESC) = 1
+),
+new AS (
+  SELECT channelId, count(*) AS n, sum(views) AS views
+  FROM counted JOIN published USING (channelId, videoId) JOIN span USING (channelId) WHERE day > first_date GROUP BY channelId
+)
+SELECT channelId, first_date, last_date, CAST(gained AS DECIMAL(38, 0)) AS gained, coalesce(n, 0) AS n_new,
+  CAST(coalesce(views, 0) AS DECIMAL(38, 0)) AS new_views, CAST(gained - coalesce(views, 0) AS DECIMAL(38, 0)) AS older_views,
+  CASE WHEN gained > 0 THEN coalesce(views, 0) / gained END AS new_share
+FROM span LEFT JOIN new USING (channelId)"""
+
+PHRASE_YIELD_SQL = f"""WITH {MANIFEST_CTE},
+files AS (SELECT * FROM bronze WHERE kind = 'search'),
+found AS (
+  SELECT DISTINCT f.phrase, f.dateRead, h.item.snippet.channelId AS c
+  FROM search_hits h JOIN files f ON h.file_name = f.file_name WHERE h.item.snippet.channelId IS NOT NULL
+),
+channels AS (
+  SELECT phrase, c, min(dateRead) AS since,
+    NOT EXISTS (SELECT 1 FROM found o WHERE o.c = f.c AND o.phrase <> f.phrase) AS alone,
+    NOT EXISTS (SELECT 1 FROM found o WHERE o.c = f.c AND o.phrase <> f.phrase AND o.dateRead <= min(f.dateRead)) AS ahead,
+    NOT EXISTS (SELECT 1 FROM found o WHERE o.c = f.c AND o.dateRead < min(f.dateRead)) AS new
+  FROM found f GROUP BY phrase, c
+)
+SELECT phrase, n_searches, last_search, count(c) AS n_channels, count(*) FILTER (WHERE alone) AS n_exclusive,
+  count(*) FILTER (WHERE ahead) AS n_first, max(since) FILTER (WHERE new) AS last_new
+FROM (SELECT phrase, count(*) AS n_searches, max(dateRead) AS last_search FROM files GROUP BY phrase) LEFT JOIN channels USING (phrase)
+GROUP BY ALL"""
+
+POPULARITY_HISTORY_SQL = f"""WITH {SILVER_CTE},
+daily AS (
+  SELECT channelId, dateRead AS counters_date, max(viewCount) AS viewCount, max(subscriberCount) AS subscriberCount, max(videoCount) AS videoCount
+  FROM silver_channels WHERE channelId IS NOT NULL GROUP BY ALL
+),
+titles AS (SELECT channelId, dateRead, max(channelTitle) AS title FROM silver_search WHERE channelTitle IS NOT NULL GROUP BY ALL),
+standing AS (
+  SELECT d.dateRead, c.* FROM (SELECT DISTINCT counters_date AS dateRead FROM daily) d JOIN daily c ON c.counters_date <= d.dateRead
+  QUALIFY row_number() OVER (PARTITION BY d.dateRead, channelId ORDER BY counters_date DESC) = 1
+)
+SELECT s.dateRead, s.channelId, t.title AS channelTitle, counters_date, viewCount, subscriberCount, videoCount, rank
+FROM (SELECT *, CASE WHEN viewCount IS NOT NULL THEN rank() OVER (PARTITION BY dateRead ORDER BY viewCount DESC NULLS LAST) END AS rank FROM standing) s
+ASOF LEFT JOIN titles t ON t.channelId = s.channelId AND s.dateRead >= t.dateRead"""
+
+SUCCESS_FACTORS_SQL = f"""WITH {_VIDEOS},
+usual AS (SELECT channelId, CAST(median(views) AS DOUBLE) AS m FROM newest WHERE views IS NOT NULL GROUP BY channelId),
+ratios AS (SELECT channelId, videoId, views / m AS ratio FROM newest JOIN usual USING (channelId) WHERE views IS NOT NULL AND m <> 0),
+latest AS (
+  SELECT v.item.snippet.channelId AS channelId, v.item.id AS videoId, v.item.snippet.tags AS tags,
+    {whole("v.item.snippet.categoryId", "INTEGER")} AS category, {iso("v.item.snippet.publishedAt")} AS publishedAt
+  FROM video_records v JOIN bronze b ON v.file_name = b.file_name AND b.kind = 'videos'
+  QUALIFY b.dateRead = max(b.dateRead) OVER (PARTITION BY channelId, videoId)
+),
+published AS (SELECT channelId, videoId, min(publishedAt) AS t FROM latest GROUP BY ALL),
+factors AS (
+  SELECT 'tag' AS factor, trim(lower(tag), ' ') AS value, channelId, videoId FROM (SELECT *, unnest(tags) AS tag FROM latest)
+  UNION SELECT 'category', CAST(category AS VARCHAR), channelId, videoId FROM latest
+  UNION SELECT 'weekday', CAST(isodow(t) AS VARCHAR), channelId, videoId FROM published
+  UNION SELECT 'hour', CAST(hour(t) AS VARCHAR), channelId, videoId FROM published
+)
+SELECT factor, value, count(*) AS n_videos, count(DISTINCT channelId) AS n_channels, median(ratio) AS median_ratio
+FROM factors JOIN ratios USING (channelId, videoId) WHERE value <> '' GROUP BY factor, value"""
+
+
+def field_profile_sql(fields: dict[str, list[str]]) -> str:
+    """The profile of the given fields of each kind, one pass per field."""
+    tables = {"search": "search_hits", "channels": "channel_stats", "videos": "video_records"}
+
+    def profile(kind: str, field: str) -> str:
+        value = "item." + ".".join(f'"{part}"' for part in field.split("."))
+        return f"""SELECT '{kind}' AS kind, '{field}' AS field, count(*) AS n_items, count(v) AS n_filled,
+  count(*) FILTER (WHERE CAST(v AS VARCHAR) IN ('', '[]')) AS n_empty, count(DISTINCT v) AS n_distinct,
+  min(dateRead) FILTER (WHERE v IS NOT NULL) AS first_filled, max(dateRead) FILTER (WHERE v IS NOT NULL) AS last_filled
+FROM (SELECT {value} AS v, dateRead FROM {tables[kind]} t JOIN bronze b ON t.file_name = b.file_name AND b.kind = '{kind}')"""
+
+    return f"WITH {MANIFEST_CTE}\n" + "\nUNION ALL ".join(profile(kind, field) for kind, names in fields.items() for field in names)
+
+
+#: Every declared field of the items.
+FIELD_PROFILE_SQL = field_profile_sql({kind: list(leaf_fields(schema)) for kind, schema in ITEM_SCHEMAS.items()})

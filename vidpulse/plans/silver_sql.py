@@ -86,10 +86,15 @@ def video_rows(files: str, more: str = "") -> str:
   FROM video_records v JOIN {files} b ON v.file_name = b.file_name AND b.kind = 'videos'"""
 
 
-SILVER_CTE = f"""{MANIFEST_CTE},
-silver_search AS ({search_rows("bronze")}),
-silver_channels AS ({channel_rows("bronze")}),
-silver_videos AS ({video_rows("bronze")})"""
+def silver_cte(files: str) -> str:
+    """The three silver tables over the items of some files."""
+    return f"""{MANIFEST_CTE},
+silver_search AS ({search_rows(files)}),
+silver_channels AS ({channel_rows(files)}),
+silver_videos AS ({video_rows(files)})"""
+
+
+SILVER_CTE = silver_cte("bronze")
 
 SILVER_SEARCH_SQL = f"WITH {SILVER_CTE} SELECT * FROM silver_search"
 SILVER_CHANNELS_SQL = f"WITH {SILVER_CTE} SELECT * FROM silver_channels"

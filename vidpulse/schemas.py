@@ -150,6 +150,8 @@ POP_CHANNELS = _struct(
     ("thumbnailUrl", S),
 )
 
+GROWING_CHANNELS = _struct(("channelTitle", S), ("channelId", S), ("dailyViewsGrow", T.DoubleType()), ("description", S), ("thumbnailUrl", S))
+
 WATERMARK_STATE = _struct(("kind", S), ("watermark", T.DateType()), ("committed_at", T.TimestampType()))
 
 QUARANTINE = _struct(
