@@ -109,9 +109,9 @@ def brute_collocations(rows: list[tuple], least: int, top: int) -> set[tuple]:
     return want
 
 
-@pytest.mark.parametrize("slice_words", [1_500_000, 50])
-def test_collocations_match_brute_force(spark, monkeypatch, slice_words):
-    monkeypatch.setattr(phrases, "SLICE_WORDS", slice_words)
+@pytest.mark.parametrize("counted_bytes", [1_500_000, 50])
+def test_collocations_match_brute_force(spark, monkeypatch, counted_bytes):
+    monkeypatch.setattr(phrases, "COUNTED_BYTES", counted_bytes)
     rows = [(text, lang) for text, lang, _ in made_docs(2)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "text string, lang string, n long")
     got = {tuple(r) for r in phrases.collocations(docs, least=6, top=40).collect()}

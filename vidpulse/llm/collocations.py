@@ -22,15 +22,16 @@ from pyspark.sql import functions as F
 from vidpulse.llm.common import frugal, stored
 from vidpulse.llm.hashing import ODD, mixed, word_hashes
 
-#: Words that a task counts at once, about.
-SLICE_WORDS = 1_500_000
+#: Bytes of text whose words a task counts at once, about.
+COUNTED_BYTES = 10_000_000
 #: Frequent phrases are marked among ``2 ** MARK_BITS`` places, so 8 MB go to each task, whatever the
 #: input. Where others share their marks, more phrases are counted than needed, with the same result.
 MARK_BITS = 26
 
 #: A-Z in lower case, a space for a tab, and a line feed for everything that ends a piece of text.
 PIECES = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 9 else 10 if c in b".,;:!?\n\v\f\r" else c for c in range(256))
-NOTHING, BREAK = 0, 1
+#: The number of the line feed among the words of a slice.
+BREAK = 0
 
 
 def portions(text: bytes | None, portion_bytes: int = 1_000_000) -> Iterator[bytes]:
@@ -69,19 +70,18 @@ def count_phrases(docs: DataFrame, size: int, marks: Broadcast | None) -> DataFr
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers: dict[bytes, int] = defaultdict()
-        numbers.default_factory = numbers.__len__
-        texts: dict[str, list[np.ndarray]] = defaultdict(list)
+        texts: dict[str, list[bytes]] = defaultdict(list)
 
         def counted() -> Iterator[pa.RecordBatch]:
-            names = pa.array(list(numbers), pa.binary())
-            hashes = np.concatenate((np.zeros(2, np.uint64), word_hashes([b" ".join(list(numbers)[2:])])[0])) if marks else None
             for lang, parts in texts.items():
-                words = np.concatenate(parts)
+                # The line feed in front is numbered first.
+                split = pc.split_pattern(pa.array([b"\n", *parts], pa.binary()), " ").flatten()
+                numbered = split.filter(pc.greater(pc.binary_length(split), 0)).dictionary_encode()
+                words, names = numbered.indices.to_numpy().astype(np.int64), numbered.dictionary
                 starts = max(len(words) - size + 1, 0)
                 inside = np.logical_and.reduce([words[k : k + starts] != BREAK for k in range(size)])
                 if marks and starts:
-                    own = hashes[words]
+                    own = np.concatenate((np.zeros(1, np.uint64), word_hashes([b" ".join(names[1:].to_pylist())])[0]))[words]
                     shorter = run_hashes([own[k : len(own) - size + 2 + k] for k in range(size - 1)])
                     marked = (marks.value[shorter >> np.uint64(6)] >> (shorter & np.uint64(63)) & np.uint64(1)).astype(bool)
                     inside &= marked[:-1] & marked[1:]
@@ -91,23 +91,15 @@ def count_phrases(docs: DataFrame, size: int, marks: Broadcast | None) -> DataFr
                     phrase = pc.binary_join_element_wise(*(names.take(pa.array(words[at[first] + k])) for k in range(size)), b" ")
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(first), pa.string()), phrase.cast(pa.string()), pa.array(times, pa.int64())], ["lang", "phrase", "n"])
 
-        def restart() -> None:
-            texts.clear()
-            numbers.clear()
-            numbers[b""], numbers[b"\n"] = NOTHING, BREAK
-
-        restart()
         held = 0
         for batch in batches:
             for text, lang in zip(batch.column(0).cast(pa.binary()), batch.column(1).to_pylist(), strict=True):
                 for portion in portions(text.as_py()):
-                    words = portion.replace(b"\n", b" \n ").split(b" ")
-                    words = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-                    texts[lang].append(words[words != NOTHING])
-                    held += len(texts[lang][-1])
-                    if held > SLICE_WORDS:
+                    texts[lang].append(portion.replace(b"\n", b" \n "))
+                    held += len(portion)
+                    if held > COUNTED_BYTES:
                         yield from counted()
-                        restart()
+                        texts.clear()
                         held = 0
         yield from counted()
 
