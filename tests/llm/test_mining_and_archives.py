@@ -109,7 +109,7 @@ def brute_collocations(rows: list[tuple], least: int, top: int) -> set[tuple]:
     return want
 
 
-@pytest.mark.parametrize("counted_bytes", [1_500_000, 50])
+@pytest.mark.parametrize("counted_bytes", [2_000_000, 50])
 def test_collocations_match_brute_force(spark, monkeypatch, counted_bytes):
     monkeypatch.setattr(phrases, "COUNTED_BYTES", counted_bytes)
     rows = [(text, lang) for text, lang, _ in made_docs(2)]

@@ -23,7 +23,7 @@ from vidpulse.llm.common import frugal, stored
 from vidpulse.llm.hashing import ODD, mixed, word_hashes
 
 #: Bytes of text whose words a task counts at once, about.
-COUNTED_BYTES = 10_000_000
+COUNTED_BYTES = 2_000_000
 #: Frequent phrases are marked among ``2 ** MARK_BITS`` places, so 8 MB go to each task, whatever the
 #: input. Where others share their marks, more phrases are counted than needed, with the same result.
 MARK_BITS = 26
