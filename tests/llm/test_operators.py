@@ -66,6 +66,15 @@ def test_operators_take_empty_tables_and_extra_columns(spark):
     assert link_replies(spark.createDataFrame([], "conv_id long, turn long, text string")).count() == 0
 
 
+def test_near_duplicates_bring_no_table_to_the_driver(spark):
+    rows = made_docs(2)
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")
+    try:
+        assert near_duplicates(spark.createDataFrame(rows, DOCS).repartition(5), 3, 90).count() == len(rows)
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_repeated_windows_match_brute_force(spark):
     rows = made_docs(1)
     got = Counter((r["doc_id"], r["n_words"], r["n_removed"], r["text"]) for r in remove_repeats(spark.createDataFrame(rows, DOCS).repartition(5), 7).collect())
