@@ -47,8 +47,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold items of the benchmark."""
-    leaks = contaminated(docs, spark.read.parquet(f"{root}/benchmark.parquet")).select("doc_id").distinct()
+    """Drop documents that hold items of the benchmark, other than such as anyone may write."""
+    leaks = contaminated(docs, spark.read.parquet(f"{root}/benchmark.parquet")).where("telling").select("doc_id").distinct()
     return docs.join(stored(leaks, "leaks"), "doc_id", "left_anti").select(docs.columns)
 
 

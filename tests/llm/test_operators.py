@@ -294,7 +294,16 @@ def test_short_benchmark_items_need_uncommon_words(spark):
     filler = [(k, f"It is one of the days. Who wrote it? The end {k}.") for k in range(100, 140)]
     docs = [(1, "He asks how many apples are left in a basket of 15? Well."), (2, "How many apples are left in a basket of 12?"), (3, "How many pears are left in a basket of 12?")]
     found = contaminated(spark.createDataFrame(docs + filler, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert {(r["doc_id"], r["item_id"], r["at"], r["same_values"]) for r in found} == {(1, 3, 2, False), (2, 3, 0, True)}
+    everyday = {(k, item, at, True, False) for k, *_ in filler for item, at in ((1, 4), (2, 0), (4, 6))}
+    assert {(r["doc_id"], r["item_id"], r["at"], r["same_values"], r["telling"]) for r in found} == {(1, 3, 2, False, True), (2, 3, 0, True, True)} | everyday
+
+
+def test_benchmark_items_of_one_word_or_value(spark):
+    items = [(1, "Anna"), (2, "42"), (3, "Yes"), (4, "In 7 days")]
+    docs = [(1, "They met Anna."), (2, "Anna said yes, 42 times."), (3, "It took 41 days."), (4, "Come back in 7 days"), (5, "They met Ben in 8 days.")]
+    found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"], r["at"]) for r in found} == {(1, 1, 2), (2, 1, 0), (2, 3, 2), (2, 2, 3), (4, 4, 2)}
+    assert all(r["same_values"] and not r["telling"] for r in found)
 
 
 def test_replies_keep_what_is_no_quote(spark):

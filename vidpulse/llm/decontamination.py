@@ -31,7 +31,7 @@ NUMBER_SLOT, NAME_SLOT, UNIT_SLOT = "\u0001", "\u0002", "\u0003"
 SLOTS = f"[{NUMBER_SLOT}{NAME_SLOT}{UNIT_SLOT}]"
 #: Stands before an opening word.
 OPENS = "\u0004"
-#: Words that an item must have, and must share apart from its values, to be told from everyday text.
+#: Words that an item must have to be told from everyday text, and must share to match with other values.
 LEAST_WORDS = 5
 
 
@@ -68,26 +68,35 @@ def _told_apart(texts: DataFrame, key: str, ordinary: DataFrame) -> DataFrame:
     return texts.select(key, F.transform("words", lambda word: F.translate(word, OPENS, "")).alias("words"), slots.alias("slots"), "values")
 
 
+def _forms(word: Column) -> Column:
+    """A template word as it is and, if it is an opening word, also as a name."""
+    return F.when(word.startswith(OPENS), F.array(F.translate(word, OPENS, ""), F.lit(NAME_SLOT))).otherwise(F.array(word))
+
+
 def _short_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Where documents may hold an item that is too short for blocks: ``doc_id, item_id, at, item_at, n``.
+    """Where documents may hold an item that is too short for blocks: ``doc_id, item_id, at, item_at, n, telling``.
 
-    Each item is looked up by the one of its words that the fewest documents hold. Items of fewer than
-    :data:`LEAST_WORDS` words, or with fewer than two uncommon ones, say too little and are left out.
+    Each item is looked up by the one of its words that the fewest documents hold. An item is ``telling`` if
+    it has :data:`LEAST_WORDS` words, not all of them placeholders, and two of its words are uncommon.
     """
-    plain = lambda words: F.transform(words, lambda word: F.translate(word, OPENS, ""))
-    parts = items.where(F.size("words") >= LEAST_WORDS).select("item_id", F.size("words").alias("n"), F.posexplode(plain(F.col("words"))).alias("place", "word"))
+    places = items.select("item_id", F.size("words").alias("n"), F.posexplode("words").alias("place", "written"))
+    forms = places.select("*", F.posexplode(_forms(F.col("written"))).alias("form", "word"))
     words = words_of(template(F.col("text")))
-    in_docs = docs.select("doc_id", F.explode(F.array_distinct(plain(words))).alias("word"))
-    known = stored(in_docs.join(parts.select("word").distinct(), "word").groupBy("word").agg(F.count("*").alias("docs")), "short-item-words")
+    in_docs = docs.select("doc_id", F.explode(F.array_distinct(F.flatten(F.transform(words, _forms)))).alias("word"))
+    known = stored(in_docs.join(forms.select("word").distinct(), "word").groupBy("word").agg(F.count("*").alias("docs")), "short-item-words")
     often = F.greatest(F.lit(20), F.ceil(docs.count() * F.lit(0.05)))
-    rated = parts.join(known, "word", "left").withColumn("docs", F.coalesce("docs", F.lit(0)))
-    slot = F.col("word").rlike(SLOTS)
+    rated = forms.join(known, "word", "left").withColumn("docs", F.coalesce("docs", F.lit(0)))
+    slot = F.col("written").rlike(SLOTS)
+    rated = rated.groupBy("item_id", "n", "place").agg(
+        F.sum("docs").alias("docs"), F.collect_set("word").alias("forms"), F.max(slot).alias("slot"),
+        F.max((F.col("form") == 0) & (slot | (F.col("docs") <= often))).alias("uncommon"),
+    )
     chosen = rated.groupBy("item_id", "n").agg(
-        F.count_distinct(F.when(slot | (F.col("docs") <= often), F.col("place"))).alias("uncommon"),
-        F.min(F.when(~slot, F.struct("docs", "place", "word"))).alias("rarest"),
-    ).where("uncommon >= 2 and rarest is not null").select("item_id", "n", "rarest.place", "rarest.word")
-    spoken = docs.select("doc_id", F.posexplode(plain(words)).alias("at", "word"))
-    return spoken.join(chosen, "word").select("doc_id", "item_id", (F.col("at") - F.col("place")).alias("at"), F.lit(0).alias("item_at"), "n").where("at >= 0")
+        ((F.col("n") >= LEAST_WORDS) & (F.count_if("uncommon") >= 2) & ~F.every("slot")).alias("telling"),
+        F.min(F.struct("docs", "place", "forms")).alias("rarest"),
+    ).select("item_id", "n", "telling", "rarest.place", F.explode("rarest.forms").alias("word"))
+    spoken = docs.select("doc_id", F.posexplode(words).alias("at", "written")).select("doc_id", "at", F.explode(_forms(F.col("written"))).alias("word"))
+    return spoken.join(chosen, "word").select("doc_id", "item_id", (F.col("at") - F.col("place")).alias("at"), F.lit(0).alias("item_at"), "n", "telling").where("at >= 0")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
@@ -97,10 +106,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> Dat
     template words are equal and so are their values. Other values match too if at least half of
     the words, and five of them, are equal and no placeholders, and if each value of the item was
     replaced by one value in all windows that the two share in the same alignment. For an item
-    shorter than a window, all its words are the window. It needs five words, two of them in at most
-    20 documents or a twentieth of all; shorter or more common ones match nothing. Returns ``doc_id,
-    item_id, at`` (the first shared template word of the document, from 0) and ``same_values``,
-    whether the values are unchanged somewhere. Null and empty texts match nothing.
+    shorter than a window, all its words are the window. Returns ``doc_id, item_id, at`` (the first shared
+    template word of the document, from 0), ``same_values``, whether the values are unchanged somewhere,
+    and ``telling``. Items such as "The" are found too, but anyone may write them: an item shorter than a
+    window is only telling if it has five words, two of them in at most 20 documents or a twentieth of
+    all. Null and empty texts match nothing.
     """
     block = (window + 1) // 2
     # Units are exchanged freely, so they are no values.
@@ -121,7 +131,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> Dat
 
     # A block may stand anywhere in a shared window, so each place of it is tried.
     tried = met.select("doc_id", "item_id", F.explode(F.sequence(F.lit(0), F.lit(window - block))).alias("back"), "doc_at", "item_at")
-    tried = tried.select("doc_id", "item_id", (F.col("doc_at") - F.col("back")).alias("at"), (F.col("item_at") - F.col("back")).alias("item_at"), F.lit(window).alias("n"))
+    tried = tried.select("doc_id", "item_id", (F.col("doc_at") - F.col("back")).alias("at"), (F.col("item_at") - F.col("back")).alias("item_at"), F.lit(window).alias("n"), F.lit(True).alias("telling"))
     tried = tried.where("at >= 0 and item_at >= 0").distinct()
     if not short.isEmpty():
         tried = stored(tried.unionByName(_short_items(docs, short).distinct()), "tried-windows")
@@ -132,18 +142,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> Dat
     items = stored(items, "told-items")
     # Only windows of a document travel on, not its whole text for each of them.
     part = lambda name, at: F.slice(name, F.col(at) + 1, F.col("n")).alias(name)
-    found = tried.join(texts, "doc_id").select("doc_id", "item_id", "at", "item_at", "n", *(part(c, "at") for c in ("words", "slots", "values"))).where(F.size("words") == F.col("n"))
-    found = found.join(items, "item_id").select("doc_id", "item_id", "at", "item_at", "n", "words", "slots", "values", *(part(f"item_{c}", "item_at") for c in ("words", "slots", "values")))
+    found = tried.join(texts, "doc_id").select("doc_id", "item_id", "at", "item_at", "n", "telling", *(part(c, "at") for c in ("words", "slots", "values"))).where(F.size("words") == F.col("n"))
+    found = found.join(items, "item_id").select("doc_id", "item_id", "at", "item_at", "n", "telling", "words", "slots", "values", *(part(f"item_{c}", "item_at") for c in ("words", "slots", "values")))
     found = found.where("words = item_words or slots = item_slots").drop("words", "slots")
     found = stored(found, "shared-windows")
 
     each = F.arrays_zip("item_words", "item_slots", "item_values", "values")
     literal = F.size(F.filter(each, lambda word: ~word["item_words"].rlike(SLOTS) & (word["item_values"] == word["values"])))
     replaced = F.transform(F.filter(each, lambda word: word["item_slots"].rlike(SLOTS)), lambda word: F.struct(word["item_values"].alias("old"), word["values"].alias("new")))
-    found = found.select("doc_id", "item_id", "at", (F.col("at") - F.col("item_at")).alias("shift"), (F.col("values") == F.col("item_values")).alias("same"), ((2 * literal >= F.col("n")) & (literal >= LEAST_WORDS)).alias("told"), replaced.alias("replaced"))
+    found = found.select("doc_id", "item_id", "at", (F.col("at") - F.col("item_at")).alias("shift"), (F.col("values") == F.col("item_values")).alias("same"), ((2 * literal >= F.col("n")) & (literal >= LEAST_WORDS)).alias("told"), replaced.alias("replaced"), "telling")
     aligned = found.groupBy("doc_id", "item_id", "shift").agg(
-        F.min(F.when(F.col("same"), F.col("at"))).alias("copied"), F.min(F.when(F.col("told"), F.col("at"))).alias("asked_again"), F.array_distinct(F.flatten(F.collect_set("replaced"))).alias("replaced")
+        F.min(F.when(F.col("same"), F.col("at"))).alias("copied"), F.min(F.when(F.col("told"), F.col("at"))).alias("asked_again"), F.array_distinct(F.flatten(F.collect_set("replaced"))).alias("replaced"),
+        F.max("telling").alias("telling"),
     )
     consistent = F.size("replaced") == F.size(F.array_distinct(F.col("replaced")["old"]))
-    every = aligned.select("doc_id", "item_id", F.least("copied", F.when(consistent, F.col("asked_again"))).alias("at"), F.col("copied").isNotNull().alias("same")).where("at is not null")
-    return every.groupBy("doc_id", "item_id").agg(F.min("at").alias("at"), F.max("same").alias("same_values"))
+    every = aligned.select("doc_id", "item_id", F.least("copied", F.when(consistent, F.col("asked_again"))).alias("at"), F.col("copied").isNotNull().alias("same"), "telling").where("at is not null")
+    return every.groupBy("doc_id", "item_id").agg(F.min("at").alias("at"), F.max("same").alias("same_values"), F.max("telling").alias("telling"))
