@@ -57,6 +57,19 @@ def test_merge_reads_only_incoming_days(spark, scratch_dir):
     assert "dynamicpruning" in plan
 
 
+def test_merge_moves_incoming_rows_once(spark, scratch_dir):
+    files = bronze_files(spark, data_dir("sf0.001"))
+    silver = silver_frame(spark, data_dir("sf0.001"), "channels", files)
+    parquet_append(silver, f"{scratch_dir}/s", ["dateRead"])
+    stored = parquet_scan(spark, f"{scratch_dir}/s", SILVER_CHANNELS)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = missing_rows(stored, stored, stored.limit(1))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning(channelId") == 1
+
+
 def test_exploded_items_and_unions(spark):
     df = spark.createDataFrame([(1, ["a", "b"]), (2, []), (3, None)], "id int, items array<string>")
     exploded = explode_items(df, "items", position="pos")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.operators import quality
-from vidpulse.operators.flatten import silver_rows
+from vidpulse.operators.flatten import flatten, silver_rows
 from vidpulse.operators.ingest import landing_manifest, latest_snapshots
 from vidpulse.operators.merge import merge_silver
 from vidpulse.schemas import QUARANTINE, SILVER_SCHEMAS
@@ -77,9 +77,9 @@ def incremental_loads(spark: SparkSession, root: str, kind: str, cutoff: dt.date
     files = bronze_files(spark, root).where(F.col("kind") == kind)
     schema = SILVER_SCHEMAS[kind]
     first = files.where(F.col("dateRead") <= F.lit(cutoff))
-    merge_silver(silver_frame(spark, root, kind, first), path, schema, days=first)
+    merge_silver(flatten(kind, bronze_items(spark, root, kind, first)), path, schema, days=first)
     for _ in range(2):
-        merge_silver(silver_frame(spark, root, kind, files), path, schema, days=files)
+        merge_silver(flatten(kind, bronze_items(spark, root, kind, files)), path, schema, days=files)
     return parquet_scan(spark, path, schema)
 
 
