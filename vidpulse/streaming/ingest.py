@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.functions.names import parse_snapshot_name
-from vidpulse.operators.flatten import silver_rows
+from vidpulse.operators.flatten import flatten
 from vidpulse.operators.merge import merge_silver
 from vidpulse.operators.relational import explode_items
 from vidpulse.schemas import SILVER_SCHEMAS, envelope_schema
@@ -26,14 +26,20 @@ from vidpulse.sources.files import parquet_scan
 from vidpulse.sources.landing import DOCUMENT_FILES, document_name
 
 
-MAX_FILES_PER_BATCH = 1000
+def batch_limit(max_files: int | None) -> dict[str, int]:
+    """Stream options for micro-batches of at most ``max_files`` files, or of all new ones.
+
+    Each batch is compared with what silver holds of its days, and gold is built from all of silver.
+    Cutting a backlog into many batches thus repeats that work for each of them.
+    """
+    return {} if max_files is None else {"maxFilesPerTrigger": max_files}
 
 
-def document_stream(spark: SparkSession, source: str, kind: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+def document_stream(spark: SparkSession, source: str, kind: str, max_files: int | None = None) -> DataFrame:
     """New landed documents of ``kind`` under ``source`` as a streaming DataFrame.
 
     ``source`` holds plain documents or ``file_name=<name>`` folders (see ``sources.landing``). A
-    micro-batch takes at most ``max_files`` new files, so a backlog is worked off in bounded batches.
+    micro-batch takes all new files, or at most ``max_files`` (see :func:`batch_limit`).
     """
     return (
         spark.readStream.schema(envelope_schema(kind))
@@ -41,7 +47,7 @@ def document_stream(spark: SparkSession, source: str, kind: str, max_files: int
         .option("pathGlobFilter", DOCUMENT_FILES)
         .option("multiLine", True)
         .option("mode", "FAILFAST")
-        .option("maxFilesPerTrigger", max_files)
+        .options(**batch_limit(max_files))
         .json(source)
         .select("*", document_name().alias("file_name"))
     )
@@ -61,19 +67,19 @@ def stream_ingest(
     silver: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files: int = MAX_FILES_PER_BATCH,
+    max_files: int | None = None,
 ):
     """Start the ingest stream of ``kind`` from ``source`` into the silver table at ``silver``.
 
-    With ``available_now`` the query processes every file present, in batches of at most
-    ``max_files`` files, and stops; otherwise it keeps running. Returns the StreamingQuery.
+    With ``available_now`` the query processes every file present, in one batch or in batches of at
+    most ``max_files`` files, and stops; otherwise it keeps running. Returns the StreamingQuery.
     """
     schema = SILVER_SCHEMAS[kind]
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
         # The merge reads the batch twice (its days, then its rows); keep the parsed rows so
         # the micro-batch's documents are parsed once. Lost blocks are recomputed from lineage.
-        rows = silver_rows(kind, snapshot_items(batch, kind)).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = flatten(kind, snapshot_items(batch, kind)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             merge_silver(rows, silver, schema)
         finally:
@@ -87,7 +93,7 @@ def stream_ingest(
 
 
 def ingest_available(
-    spark: SparkSession, source: str, kind: str, silver: str, checkpoint: str, max_files: int = MAX_FILES_PER_BATCH
+    spark: SparkSession, source: str, kind: str, silver: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Process every landed file not yet in the checkpoint, then return the silver table."""
     stream_ingest(spark, source, kind, silver, checkpoint, available_now=True, max_files=max_files).awaitTermination()

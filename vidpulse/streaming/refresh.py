@@ -22,15 +22,15 @@ from vidpulse.schemas import GROWING_CHANNELS, KINDS, envelope_schema
 from vidpulse.session import spark_job
 from vidpulse.sources.files import parquet_scan
 from vidpulse.sources.landing import DOCUMENT_FILES, document_name
-from vidpulse.streaming.ingest import MAX_FILES_PER_BATCH
+from vidpulse.streaming.ingest import batch_limit
 
 
-def landed_texts(spark: SparkSession, landing: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+def landed_texts(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """New documents under ``landing`` as a stream: their names as bronze names them, and their ``text``."""
     files = (
         spark.readStream.option("recursiveFileLookup", True)
         .option("pathGlobFilter", DOCUMENT_FILES)
-        .option("maxFilesPerTrigger", max_files)
+        .options(**batch_limit(max_files))
         .text(landing, wholetext=True)
         .select(F.col("value").alias("text"), document_name().alias("file_name"), F.col("_metadata.file_path").alias("path"))
     )
@@ -46,7 +46,8 @@ def take_in(documents: DataFrame, warehouse: str) -> None:
     A truncated document fails the run before silver changes.
     """
     spark = documents.sparkSession
-    names = documents.agg(F.sha2(F.concat_ws("\n", F.array_sort(F.collect_set("path"))), 256)).first()[0]
+    # A digest of all paths in any order, without gathering them.
+    names = documents.agg(F.concat_ws("-", *(F.hex(F.bit_xor(F.xxhash64(F.lit(k), "path"))) for k in range(2)), F.count("*"))).first()[0]
 
     def envelopes(kind: str) -> DataFrame:
         envelope = F.from_json("text", envelope_schema(kind), {"mode": "FAILFAST"})
@@ -61,7 +62,7 @@ def take_in(documents: DataFrame, warehouse: str) -> None:
 
 
 @spark_job
-def stream_refresh(spark: SparkSession, landing: str, warehouse: str, checkpoint: str, available_now: bool = True, max_files: int = MAX_FILES_PER_BATCH):
+def stream_refresh(spark: SparkSession, landing: str, warehouse: str, checkpoint: str, available_now: bool = True, max_files: int | None = None):
     """Start the stream from ``landing`` into ``warehouse`` (bronze/, silver/<kind>/, gold/).
 
     With ``available_now`` it takes in every document present and stops; otherwise it keeps running.
@@ -73,7 +74,7 @@ def stream_refresh(spark: SparkSession, landing: str, warehouse: str, checkpoint
 
 
 @spark_job
-def refresh_available(spark: SparkSession, landing: str, warehouse: str, checkpoint: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+def refresh_available(spark: SparkSession, landing: str, warehouse: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Take in every document that ``checkpoint`` doesn't know yet, then return the growth table."""
     stream_refresh(spark, landing, warehouse, checkpoint, max_files=max_files).awaitTermination()
     return parquet_scan(spark, f"{warehouse}/gold/growing_channels", GROWING_CHANNELS)
