@@ -106,3 +106,18 @@ def test_copied_files_prune_bronze_days(spark, scratch_dir):
     copied, _ = copy_new_files(spark, landing_listing(spark, root), items, None, f"{scratch_dir}/bronze")
     text = plan_text(copied_bronze(spark, f"{scratch_dir}/bronze", copied.where(F.col("dateRead") > dt.date(2024, 5, 1))))
     assert any("PartitionFilters" in line and "dateRead" in line and "dynamicpruning" in line for line in text.splitlines())
+
+
+def test_bronze_rows_move_once(spark):
+    from vidpulse.operators.bronze import document_rows
+    from vidpulse.sources.tables import item_rows
+
+    root = data_dir("sf0.001")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = document_rows(bronze_files(spark, root), {"videos": item_rows(spark, root, "videos")})._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Once by kind, day and share for the items, and once for the file list that they are joined with.
+    assert plan.count("REPARTITION_BY_COL") == 2
+    assert "hashpartitioning(file_name" not in plan
