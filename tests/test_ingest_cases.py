@@ -59,3 +59,16 @@ def test_publish_over_leftover_files(spark, scratch_dir):
     assert spark.table(name).count() == 3
     assert publish_table(df.limit(1), "aggregates", "leftover_check", location) == name
     assert spark.table(name).count() == 1
+
+
+def test_documents_count_rows_that_differ_in_any_value(spark):
+    from vidpulse.operators.bronze import row_digests
+
+    # Made-up rows: two are equal, the others differ in microseconds, in null or empty text, or in a null struct.
+    rows = spark.sql("""SELECT 'f' AS file_name, * FROM VALUES
+        (timestamp'2024-01-01 00:00:00.000001', '', struct('x' AS a)), (timestamp'2024-01-01 00:00:00.000001', '', struct('x' AS a)),
+        (timestamp'2024-01-01 00:00:00.000002', '', struct('x' AS a)), (timestamp'2024-01-01 00:00:00.000001', null, struct('x' AS a)),
+        (timestamp'2024-01-01 00:00:00.000001', '', null), (timestamp'2024-01-01 00:00:00.000001', '', struct(CAST(null AS string) AS a)) AS t(at, text, nested)""")
+    digests = row_digests(rows, "file_name")
+    assert digests.columns == ["file_name", "digest"]
+    assert digests.distinct().count() == rows.distinct().count() == 5
