@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import os
 
 from pyspark.sql import functions as F
 
@@ -121,3 +122,22 @@ def test_bronze_rows_move_once(spark):
     # Once by kind, day and share for the items, and once for the file list that they are joined with.
     assert plan.count("REPARTITION_BY_COL") == 2
     assert "hashpartitioning(file_name" not in plan
+
+
+def test_many_landing_folders_are_listed_by_few_tasks(spark, scratch_dir):
+    from vidpulse.sources.landing import landed_listing
+
+    # Made-up documents, each in a folder of its own.
+    for k in range(100):
+        os.makedirs(f"{scratch_dir}/container=search/file_name=search-p{k}-2024-05-30.json")
+        with open(f"{scratch_dir}/container=search/file_name=search-p{k}-2024-05-30.json/part-0.txt", "w") as out:
+            out.write('{"items":[]}')
+    context = spark.sparkContext
+    context.setJobGroup(scratch_dir, "listing")
+    try:
+        assert landed_listing(spark, scratch_dir).count() == 100
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup(scratch_dir) for s in status.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) <= 64
