@@ -118,6 +118,19 @@ def test_collocations_match_brute_force(spark, monkeypatch, counted_bytes):
     assert got and got == brute_collocations(rows, 6, 40)
 
 
+def test_only_frequent_phrases_are_counted_word_for_word(spark):
+    # Each of 500 made-up rare words follows a frequent one.
+    docs = spark.createDataFrame([(f"so it goes rare{k}. So\tit", "en") for k in range(500)], "text string, lang string")
+    marks = phrases.frequent_marks(docs, range(1, 3), 30)
+    assert np.unpackbits(marks).sum() == 5  # so, it, goes, so it, it goes
+    shared = spark.sparkContext.broadcast(marks)
+    both = shared.value | phrases.frequent_marks(docs, range(3, 5), 30, 2, shared)
+    assert np.unpackbits(both).sum() == 6
+    # Without a lower limit, all that was marked is returned, and the number of all words.
+    found = phrases.count_phrases(docs, 4, 1, spark.sparkContext.broadcast(both)).collect()
+    assert {(r["phrase"], r["n"]) for r in found} == {("", 3000), ("so", 1000), ("it", 1000), ("goes", 500), ("so it", 1000), ("it goes", 500), ("so it goes", 500)}
+
+
 def test_mining_takes_empty_tables(spark):
     docs = spark.createDataFrame([], "text string, lang string, source string")
     assert divergence.source_divergence(docs).count() == phrases.collocations(docs).count() == 0

@@ -1,14 +1,16 @@
 """Find phrases whose words belong together, by comparing each phrase's count with those of its parts.
 
-Phrases are counted one word longer at a time. A phrase can only be frequent if both shorter phrases
-in it are, so each reading of the documents counts little more than the frequent ones. The counts are
-then put in two orders. Read by first words, each phrase follows the phrases it starts with; read by
-last words, those it ends with. One pass over each order thus tells every phrase the counts of its
-parts, and of the longer phrases around it, without looking anything up.
+Nearly all runs of words are rare, so texts are read for their hashes first. Hashes are counted as packed
+numbers, and mark the runs that can be frequent; a longer run can only be so if the shorter ones in it are.
+The last reading then counts the marked runs word for word. The counts are put in two orders. Read by
+first words, each phrase follows the phrases it starts with; read by last words, those it ends with. One
+pass over each order thus tells every phrase the counts of its parts, and of the longer phrases around it,
+without looking anything up.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -20,13 +22,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse.llm.common import frugal, stored
-from vidpulse.llm.hashing import ODD, mixed, word_hashes
+from vidpulse.llm.hashing import ODD, byte_values, mixed, power_table, window_hashes
 
 #: Bytes of text whose words a task counts at once, about.
 COUNTED_BYTES = 2_000_000
+#: Bytes of text whose words are hashed at once, about.
+HASHED_BYTES = 250_000
 #: Frequent phrases are marked among ``2 ** MARK_BITS`` places, so 8 MB go to each task, whatever the
 #: input. Where others share their marks, more phrases are counted than needed, with the same result.
 MARK_BITS = 26
+#: Hashes are dealt by their first bits over ``2 ** BIN_BITS`` bins, and told apart by the next 32.
+BIN_BITS = 12
+#: Bins over which the marked phrases of each language are dealt by hash.
+PHRASE_BINS = 1024
 
 #: A-Z in lower case, a space for a tab, and a line feed for everything that ends a piece of text.
 PIECES = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 9 else 10 if c in b".,;:!?\n\v\f\r" else c for c in range(256))
@@ -43,12 +51,91 @@ def portions(text: bytes | None, portion_bytes: int = 1_000_000) -> Iterator[byt
         start = end
 
 
-def run_hashes(words: list[np.ndarray]) -> np.ndarray:
-    """Hashes of runs of words, given the hashes of their first words, of their second words and so on."""
-    hashes = words[0]
-    for more in words[1:]:
-        hashes = mixed(hashes * np.uint64(ODD) + more)
-    return hashes >> np.uint64(64 - MARK_BITS)
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list[bytes]]]:
+    """The portions of ``text, lang`` rows by language, :data:`COUNTED_BYTES` at a time."""
+    texts, held = defaultdict(list), 0
+    for batch in batches:
+        for text, lang in zip(batch.column(0).cast(pa.binary()), batch.column(1).to_pylist(), strict=True):
+            for portion in portions(text.as_py()):
+                texts[lang].append(portion)
+                held += len(portion)
+                if held > COUNTED_BYTES:
+                    yield texts
+                    texts, held = defaultdict(list), 0
+    yield texts
+
+
+def words_of(text: bytes, lang: str) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word of some portions, which differs by language, and the number of its piece."""
+    base, start, ended = 0xC2B2AE3D27D4EB4F, 0, 0
+    hashes, pieces = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    while start < len(text):
+        end = text.find(b" ", start + HASHED_BYTES) + 1 or len(text)
+        data = np.frombuffer(text, np.uint8, end - start, start)
+        edges = np.flatnonzero(np.diff((data != 32) & (data != 10), prepend=False, append=False))
+        first, last, ends = edges[::2], edges[1::2], np.flatnonzero(data == 10)
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(byte_values()[data] * power_table(base, len(data)), out=sums[1:])
+        hashes.append(mixed((sums[last] - sums[first]) * power_table(pow(base, -1, 1 << 64), len(data))[first]))
+        pieces.append(np.searchsorted(ends, first) + ended)
+        start, ended = end, ended + len(ends)
+    return np.concatenate(hashes) ^ np.uint64(zlib.crc32(lang.encode()) * ODD % (1 << 64)), np.concatenate(pieces)
+
+
+def are_marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = hashes >> np.uint64(64 - MARK_BITS)
+    return (marks[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def packed(data: np.ndarray | pa.Buffer, ends: np.ndarray) -> pa.Array:
+    """The bytes between each two of ``ends`` as one value."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+
+
+def unpacked(values: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(values.to_pylist()), np.uint32)
+
+
+def frequent_marks(docs: DataFrame, sizes: range, least: int, known: int = 0, marks: Broadcast | None = None) -> np.ndarray:
+    """Marks for all runs of ``sizes`` words that occur ``least`` times within pieces of a language.
+
+    Where ``marks`` are given, only runs are counted whose runs of ``known`` words are all marked. Runs are
+    told apart by hashes, so a few rare ones may be marked as well.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in slices(batches):
+            runs = [np.zeros(0, np.uint64)]
+            for lang, parts in texts.items():
+                words, pieces = words_of(b"".join(parts), lang)
+                shorter = are_marked(marks.value, window_hashes(words, known)) if marks else None
+                for size in sizes:
+                    hashes = window_hashes(words, size)
+                    inside = pieces[: len(hashes)] == pieces[size - 1 :]
+                    for k in range(size - known + 1 if marks else 0):
+                        inside &= shorter[k : k + len(hashes)]
+                    runs.append(hashes[inside])
+            keys, times = np.unique(np.concatenate(runs) >> np.uint64(32 - BIN_BITS), return_counts=True)
+            ends = np.searchsorted(keys, np.arange((1 << BIN_BITS) + 1, dtype=np.uint64) << np.uint64(32))
+            bins = pa.array(np.arange(1 << BIN_BITS, dtype=np.int32))
+            yield pa.RecordBatch.from_arrays([bins, *(packed(x.astype(np.uint32), 4 * ends) for x in (keys, times))], ["bin", "keys", "times"])
+
+    def mark(counts: pa.Table) -> pa.Table:
+        keys, times = (unpacked(counts[c]).astype(np.uint64) for c in ("keys", "times"))
+        both = np.sort(keys << np.uint64(32) | times)
+        keys = both >> np.uint64(32)
+        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        often = np.add.reduceat(both & np.uint64(0xFFFFFFFF), first) >= least if len(first) else first
+        places = np.zeros(1 << (MARK_BITS - BIN_BITS), bool)
+        places[keys[first[often]] >> np.uint64(32 - MARK_BITS + BIN_BITS)] = True
+        return pa.table({"bin": counts["bin"][:1], "marks": pa.array([np.packbits(places, bitorder="little").tobytes()], pa.binary())})
+
+    counts = docs.select("text", "lang").mapInArrow(frugal(count), "bin int, keys binary, times binary").where(F.length("keys") > 0)
+    found = counts.groupBy("bin").applyInArrow(mark, "bin int, marks binary").toArrow()
+    marked = np.zeros((1 << BIN_BITS, 1 << (MARK_BITS - BIN_BITS - 3)), np.uint8)
+    for at, bits in zip(found["bin"].to_pylist(), found["marks"].to_pylist(), strict=True):
+        marked[at] = np.frombuffer(bits, np.uint8)
+    return marked.ravel()
 
 
 def run_codes(words: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
@@ -63,63 +150,52 @@ def run_codes(words: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     return codes
 
 
-def count_phrases(docs: DataFrame, size: int, marks: Broadcast | None) -> DataFrame:
-    """Occurrences of each run of ``size`` words within a piece: ``lang, phrase, n``.
+def count_phrases(docs: DataFrame, longest: int, least: int, marks: Broadcast) -> DataFrame:
+    """Marked runs of up to ``longest`` words that occur ``least`` times within pieces: ``lang, phrase, n``.
 
-    Where ``marks`` are given, only runs are counted whose two shorter runs are marked.
+    The row of each language with an empty phrase has the number of all its words. Tasks send their counts
+    as one row for each bin of phrases, not for each phrase.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts: dict[str, list[bytes]] = defaultdict(list)
-
-        def counted() -> Iterator[pa.RecordBatch]:
+        for texts in slices(batches):
             for lang, parts in texts.items():
                 # The line feed in front is numbered first.
-                split = pc.split_pattern(pa.array([b"\n", *parts], pa.binary()), " ").flatten()
+                split = pc.split_pattern(pa.array([b"\n", *(part.replace(b"\n", b" \n ") for part in parts)], pa.binary()), " ").flatten()
                 numbered = split.filter(pc.greater(pc.binary_length(split), 0)).dictionary_encode()
                 words, names = numbered.indices.to_numpy().astype(np.int64), numbered.dictionary
-                starts = max(len(words) - size + 1, 0)
-                inside = np.logical_and.reduce([words[k : k + starts] != BREAK for k in range(size)])
-                if marks and starts:
-                    own = np.concatenate((np.zeros(1, np.uint64), word_hashes([b" ".join(names[1:].to_pylist())])[0]))[words]
-                    shorter = run_hashes([own[k : len(own) - size + 2 + k] for k in range(size - 1)])
-                    marked = (marks.value[shorter >> np.uint64(6)] >> (shorter & np.uint64(63)) & np.uint64(1)).astype(bool)
-                    inside &= marked[:-1] & marked[1:]
-                at = np.flatnonzero(inside)
-                if len(at):
-                    _, first, times = np.unique(run_codes(words, at, size), return_index=True, return_counts=True)
-                    phrase = pc.binary_join_element_wise(*(names.take(pa.array(words[at[first] + k])) for k in range(size)), b" ")
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(first), pa.string()), phrase.cast(pa.string()), pa.array(times, pa.int64())], ["lang", "phrase", "n"])
-
-        held = 0
-        for batch in batches:
-            for text, lang in zip(batch.column(0).cast(pa.binary()), batch.column(1).to_pylist(), strict=True):
-                for portion in portions(text.as_py()):
-                    texts[lang].append(portion.replace(b"\n", b" \n "))
-                    held += len(portion)
-                    if held > COUNTED_BYTES:
-                        yield from counted()
-                        texts.clear()
-                        held = 0
-        yield from counted()
-
-    counts = docs.select("text", "lang").mapInArrow(frugal(count), "lang string, phrase string, n long")
-    return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-
-
-def marks_of(phrases: DataFrame, size: int) -> np.ndarray:
-    """A bit for each phrase of ``size`` words, at the place that its hash names."""
-
-    @F.pandas_udf("long")
-    def place(texts):
-        words = word_hashes([" ".join(texts).encode()])[0].reshape(-1, size)
-        return type(texts)(run_hashes(list(words.T)).astype("int64"))
-
-    at = phrases.select(place("phrase").alias("at"))
-    groups = at.groupBy(F.shiftright("at", 6).alias("group")).agg(F.expr("bit_or(shiftleft(1L, cast(at & 63 as int)))").alias("bits")).toArrow()
-    marks = np.zeros(1 << (MARK_BITS - 6), np.uint64)
-    marks[groups["group"].to_numpy()] = groups["bits"].to_numpy().view(np.uint64)
-    return marks
+                if len(names) == 1:
+                    continue
+                own = np.concatenate((np.zeros(1, np.uint64), words_of(b" ".join(names[1:].to_pylist()), lang)[0]))[words]
+                # No phrase has a space before a line feed, so that ends each one.
+                phrases, times, bins = [pa.array([b" \n"])], [np.array([np.count_nonzero(words != BREAK)])], [np.zeros(1, np.int64)]
+                for size in range(1, longest + 1):
+                    hashes = window_hashes(own, size)
+                    inside = are_marked(marks.value, hashes)
+                    for k in range(size):
+                        inside &= words[k : k + len(inside)] != BREAK
+                    at = np.flatnonzero(inside)
+                    if len(at):
+                        _, first, n = np.unique(run_codes(words, at, size), return_index=True, return_counts=True)
+                        phrases.append(pc.binary_join_element_wise(*(names.take(pa.array(words[at[first] + k])) for k in range(size)), b"\n", b" "))
+                        times.append(n)
+                        bins.append((hashes[at[first]] % np.uint64(PHRASE_BINS)).astype(np.int64))
+                order = np.argsort(np.concatenate(bins), kind="stable")
+                ends = np.searchsorted(np.concatenate(bins)[order], np.arange(PHRASE_BINS + 1))
+                in_bins = pa.concat_arrays(phrases).take(pa.array(order))
+                _, offsets, text = in_bins.buffers()
+                columns = [packed(text, np.frombuffer(offsets, np.int32)[ends]), packed(np.concatenate(times)[order].astype(np.uint32), 4 * ends)]
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * PHRASE_BINS), pa.array(np.arange(PHRASE_BINS, dtype=np.int32)), *columns], ["lang", "bin", "phrases", "times"])
+
+    def add_up(counts: pa.Table) -> pa.Table:
+        phrases = pc.split_pattern(pa.array([b"".join(counts["phrases"].to_pylist())]), b" \n").flatten()[:-1]
+        each = pa.table({"phrase": phrases, "n": unpacked(counts["times"]).astype(np.int64)})
+        sums = each.group_by("phrase", use_threads=False).aggregate([("n", "sum")])
+        sums = sums.filter(pc.or_(pc.greater_equal(sums["n_sum"], least), pc.equal(sums["phrase"], b"")))
+        return pa.table({"lang": pa.array([counts["lang"][0].as_py()] * len(sums), pa.string()), "phrase": sums["phrase"].cast(pa.string()), "n": sums["n_sum"]})
+
+    counts = docs.select("text", "lang").mapInArrow(frugal(count), "lang string, bin int, phrases binary, times binary").where(F.length("times") > 0)
+    return counts.groupBy("lang", "bin").applyInArrow(add_up, "lang string, phrase string, n long")
 
 
 def with_parts(phrases: DataFrame, backwards: bool) -> DataFrame:
@@ -173,14 +249,13 @@ def collocations(docs: DataFrame, longest: int = 4, least: int = 30, top: int =
     first in byte order. Languages without such a phrase have no rows.
     """
     docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    words = stored(count_phrases(docs, 1, None), "phrases-1")
-    counts = [words.where(F.col("n") >= least)]
-    for size in range(2, longest + 1):
-        marks = docs.sparkSession.sparkContext.broadcast(marks_of(counts[-1], size - 1))
-        counts.append(stored(count_phrases(docs, size, marks).where(F.col("n") >= least), f"phrases-{size}"))
-    phrases = counts[0]
-    for more in counts[1:]:
-        phrases = phrases.unionByName(more)
+    context, marks, known = docs.sparkSession.sparkContext, None, 0
+    for size in range(1, longest + 1, 2):
+        sizes = range(size, min(size + 2, longest + 1))
+        found = frequent_marks(docs, sizes, least, known, marks)
+        marks, known = context.broadcast(marks.value | found if marks else found), sizes[-1]
+    counts = stored(count_phrases(docs, longest, least, marks), "phrases")
+    phrases = counts.where("phrase != ''")
     phrases = phrases.select("lang", F.split("phrase", " ").alias("words"), "n")
 
     first = with_parts(phrases, backwards=False).select("lang", "words", F.col("parts").alias("starts"), F.col("around").alias("after"))
@@ -193,5 +268,5 @@ def collocations(docs: DataFrame, longest: int = 4, least: int = 30, top: int =
     scored = both.withColumn("cut", F.array_min(F.expr(cuts))).select("lang", F.array_join("words", " ").alias("phrase"), "a", "cut.l", "cut.r", "cut.score")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = counts.where("phrase = ''").select("lang", "n")
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
